@@ -158,3 +158,82 @@ def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
                            (F.col("_variants") == 1).alias("identical")))
         out = per_seq if out is None else out.unionByName(per_seq)
     return out
+
+
+def catalog_db_export(spark: SparkSession, tables_dir: str, jdbc_url: str | None = None,
+                      table: str = "products", properties: dict[str, str] | None = None
+                      ) -> DataFrame:
+    """The stored catalog in the relational table's row shape; with a JDBC
+    URL the rows are also upserted into the table by (product_id, store_id)."""
+    from shopstream.sources import relational as R
+    rows = R.to_table_rows(catalog(spark, tables_dir))
+    if jdbc_url:
+        R.write_jdbc(spark, rows, jdbc_url, table, properties or {})
+    return rows
+
+
+def catalog_db_import(spark: SparkSession, tables_dir: str, jdbc_url: str | None = None,
+                      table: str = "products", properties: dict[str, str] | None = None
+                      ) -> DataFrame:
+    """Typed catalog rows read back from the relational table. Without a JDBC
+    URL the table's rows come straight from the export shape, which checks
+    that the exchange format round-trips."""
+    from shopstream.sources import relational as R
+    if jdbc_url:
+        return R.read_jdbc(spark, jdbc_url, table, properties or {})
+    return R.from_table_rows(R.to_table_rows(catalog(spark, tables_dir)))
+
+
+def stage_batches(spark: SparkSession, rows: DataFrame, root: str, batch: F.Column) -> None:
+    """Stage accepted catalog rows as batches (``batch`` gives each row's
+    integer batch id) in one write; each batch counts once committed."""
+    versioned.publish_partitions(spark, rows, f"{root}/batches", batch)
+
+
+def compact_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Fold every committed batch into the newest base, writing the result
+    as the next base version beside the old one (readers of the old base are
+    untouched). Folding keeps the highest seq per key, so folding a batch
+    again changes nothing."""
+    base_version = versioned.latest_version(spark, f"{root}/base")
+    base = versioned.read_version(spark, f"{root}/base", base_version)
+    batch_ids = [r[0] for r in versioned.committed(spark, f"{root}/batches").collect()]
+    merged = base
+    if batch_ids:
+        batches = spark.read.parquet(*[versioned.version_path(f"{root}/batches", b)
+                                       for b in sorted(batch_ids)])
+        merged = C.upsert_catalog(base, batches)
+    return versioned.publish(spark, merged, f"{root}/base", base_version + 1)
+
+
+def catalog_compaction(spark: SparkSession, tables_dir: str, batches: int = 4,
+                       root: str | None = None) -> DataFrame:
+    """Periodic compaction: the stored catalog is base version 0, the feed's
+    accepted records are staged as batches (split by seq), and one fold
+    writes base version 1."""
+    root = root or new_run_dir(spark, "catalog_compaction")
+    versioned.publish(spark, catalog(spark, tables_dir), f"{root}/base", 0)
+    stage_batches(spark, accepted_rows(spark, tables_dir), root,
+                  F.pmod(F.col("seq"), F.lit(batches)))
+    from shopstream.schemas import CATALOG_FIELDS
+    return compact_catalog(spark, root).select(*CATALOG_FIELDS, "seq")
+
+
+def product_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog rows grouped into articles shared across stores (by product id
+    or non-empty sku, transitively)."""
+    from shopstream.operators.identity import identity_groups
+    from shopstream.session import work_dir
+    work_dir(spark)
+    rows = read_table(spark, tables_dir, "catalog_snapshot").select("product_id", "store_id", "sku")
+    return identity_groups(rows)
+
+
+def category_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A suggested category for each submitted record (one per seq), from a
+    naive Bayes model trained on the stored catalog's words."""
+    from shopstream.operators import categories as G
+    weights, cats = G.train(catalog(spark, tables_dir))
+    records = feed_records(spark, tables_dir)
+    suggested = G.suggest(records, weights, cats, ["seq"])
+    return records.select("seq", "product_id", "store_id", "category").join(suggested, "seq")

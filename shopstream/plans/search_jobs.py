@@ -147,3 +147,19 @@ def approx_top_terms(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
     # Numbering the n rows left after the limit needs no partitioning.
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "term", "searches")
+
+
+def search_request_job(spark: SparkSession, tables_dir: str, log_root: str | None = None,
+                       batch_id: str = "0") -> DataFrame:
+    """The search path: raw search requests answered against one snapshot of
+    the stored catalog; found searches by named shoppers land in the event
+    log under the lower-cased username. Only the user name is taken from
+    the credentials."""
+    from shopstream.sources import http as H
+    root = log_root or new_run_dir(spark, "event_log")
+    requests = H.ingest_search_requests(read_table(spark, tables_dir, "http_requests"))
+    cat = catalog(spark, tables_dir)
+    results = S.search_products(requests.withColumn("seq", F.col("request_id")), cat)
+    L.append_event_log(S.find_events(results, cat), root, batch_id)
+    return results.select(F.col("seq").alias("request_id"), "username", "term", "status",
+                          "product_id", "store_id", "name")

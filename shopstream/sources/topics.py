@@ -33,9 +33,11 @@ def key_bytes(text: Column) -> Column:
     return F.encode(F.coalesce(text, F.lit("")), "UTF-8")
 
 
-def records_of(records: DataFrame, topic: str) -> DataFrame:
-    """One record per (partition, offset) of ``topic``."""
-    return records.filter(F.col("topic") == topic).dropDuplicates(["topic", "partition", "offset"])
+def records_of(records: DataFrame, topic: str, dedupe: bool = True) -> DataFrame:
+    """Records of ``topic``, one per (partition, offset) unless ``dedupe`` is
+    off (streams, where a re-read record is harmless downstream)."""
+    picked = records.filter(F.col("topic") == topic)
+    return picked.dropDuplicates(["topic", "partition", "offset"]) if dedupe else picked
 
 
 def decode_frames(records: DataFrame, schema_id: int) -> DataFrame:
@@ -66,16 +68,16 @@ def _object_ok(checks: dict) -> Column:
     return J.is_object(v) & J.first_type_error(v, checks).isNull()
 
 
-def read_product_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_product_records(records: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Product rows (coordinates plus the twelve fields, none null) and rejects."""
-    decoded = decode_frames(records_of(records, PRODUCTS_TOPIC), PRODUCTS_SCHEMA_ID)
+    decoded = decode_frames(records_of(records, PRODUCTS_TOPIC, dedupe), PRODUCTS_SCHEMA_ID)
     return _split(decoded, _object_ok(J.PRODUCT_CHECKS), J.product_columns(F.col("_v")))
 
 
-def read_event_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_event_records(records: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Find events (description dropped) and rejects."""
     checks = dict(J.EVENT_CHECKS, description=J.string_ok)
-    decoded = decode_frames(records_of(records, EVENTS_TOPIC), EVENTS_SCHEMA_ID)
+    decoded = decode_frames(records_of(records, EVENTS_TOPIC, dedupe), EVENTS_SCHEMA_ID)
     return _split(decoded, _object_ok(checks), J.event_columns(F.col("_v")))
 
 
@@ -83,18 +85,18 @@ RULE_CHECKS = {"product_name": J.string_ok, "blocked": J.boolean_ok}
 OFFER_CHECKS = {"username": J.string_ok, "events": J.integer_ok}
 
 
-def read_rule_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_rule_records(records: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Rule changes (missing name '', missing or null flag false) and rejects."""
-    decoded = decode_frames(records_of(records, RULES_TOPIC), RULES_SCHEMA_ID)
+    decoded = decode_frames(records_of(records, RULES_TOPIC, dedupe), RULES_SCHEMA_ID)
     v = F.col("_v")
     cols = [J.get_string(v, "$.product_name").alias("product_name"),
             F.coalesce(F.try_variant_get(v, "$.blocked", "boolean"), F.lit(False)).alias("blocked")]
     return _split(decoded, _object_ok(RULE_CHECKS), cols)
 
 
-def read_offer_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_offer_records(records: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Offers (username, events) and rejects."""
-    decoded = decode_frames(records_of(records, OFFERS_TOPIC), OFFERS_SCHEMA_ID)
+    decoded = decode_frames(records_of(records, OFFERS_TOPIC, dedupe), OFFERS_SCHEMA_ID)
     v = F.col("_v")
     cols = [J.get_string(v, "$.username").alias("username"),
             F.coalesce(F.try_variant_get(v, "$.events", "bigint"),

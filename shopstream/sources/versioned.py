@@ -35,6 +35,19 @@ def commit(spark: SparkSession, root: str, version: int) -> None:
         f"{root}/_commits")
 
 
+def publish_partitions(spark: SparkSession, df: DataFrame, root: str, version) -> None:
+    """Write several versions in one job (``version`` gives each row's
+    version number), replacing only those versions, then commit them all."""
+    staged = df.withColumn("version", version.cast("long"))
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("version").parquet(root))
+    written = staged.select("version").distinct()
+    now = dt.datetime.now(dt.timezone.utc)
+    (written.select("version", F.concat(F.lit(root + "/version="), F.col("version").cast("string"))
+                    .alias("path"), F.lit(now).alias("committed_at"))
+     .coalesce(1).write.mode("append").parquet(f"{root}/_commits"))
+
+
 def committed(spark: SparkSession, root: str) -> DataFrame:
     """Committed versions (empty when none)."""
     try:
