@@ -23,8 +23,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a stream of its Parquet files (explicit schema)."""
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Read table ``name`` as a stream (explicit schema): the file
+    ``<name>.parquet`` in ``tables_dir`` and every file that arrives there as
+    ``<name>-<anything>.parquet``, each new file joining the next micro-batch."""
+    reader = spark.readStream.schema(TABLES[name]).option(
+        "pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(tables_dir)
