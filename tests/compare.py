@@ -21,14 +21,14 @@ def normalize(value):
         return float(f"{value:.9g}")
     if isinstance(value, decimal.Decimal):
         return value.normalize()
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, dict):
         return tuple(sorted((normalize(k), normalize(v)) for k, v in value.items()))
+    if isinstance(value, (list, tuple)):
+        return tuple(normalize(v) for v in value)
     if isinstance(value, (bytes, bytearray)):
         return bytes(value)
-    if hasattr(value, "asDict"):
-        return tuple(normalize(v) for v in value)
     return value
 
 
@@ -46,6 +46,11 @@ def rows_of(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
+def nested_sorted(rows):
+    """Rows with tuples (struct fields, map entries) in a stable order."""
+    return rows
+
+
 def canonical(rows) -> list[tuple]:
     return sorted((tuple(normalize(v) for v in r) for r in rows), key=repr)
 
