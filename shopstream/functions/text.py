@@ -39,8 +39,44 @@ def like_pattern(term: Column) -> Column:
 def literal_head(pattern: Column) -> Column:
     """The literal text every match must start with: the pattern up to its first
     unescaped wildcard, with escapes resolved."""
-    head = F.regexp_extract(pattern, r"^((?:[^%_\\]|\\.)*)", 1)
-    return F.regexp_replace(head, r"\\(.)", "$1")
+    return F.regexp_replace(_raw_literal(pattern), r"\\(.)", "$1")
+
+
+def _raw_literal(pattern: Column) -> Column:
+    return F.regexp_extract(pattern, r"^((?:[^%_\\]|\\.)*)", 1)
+
+
+def _after(text: Column, n: Column) -> Column:
+    """``text`` without its first ``n`` characters."""
+    return F.substr(text, n + 1)
+
+
+def anchored_literal(pattern: Column) -> tuple[Column, Column, Column]:
+    """Split a LIKE pattern into ``(skip, literal, plain)``: ``skip`` leading
+    '_' wildcards, then the literal text (escapes resolved) that every match
+    has at that offset, and ``plain`` when nothing but the final '%' follows,
+    so that the offset and literal alone decide a match."""
+    skip, literal, remainder = _anchored(pattern)
+    return skip, literal, remainder == "%"
+
+
+def _anchored(pattern: Column) -> tuple[Column, Column, Column]:
+    skip = F.char_length(F.regexp_extract(pattern, r"^(_*)", 1))
+    rest = _after(pattern, skip)
+    raw = _raw_literal(rest)
+    remainder = _after(rest, F.char_length(raw))
+    return skip, F.regexp_replace(raw, r"\\(.)", "$1"), remainder
+
+
+def floating_literal(pattern: Column) -> tuple[Column, Column]:
+    """For patterns shaped ``<anchored part>%<literal>%``, the second literal
+    (escapes resolved) and true; it may occur anywhere after the anchored
+    part, so a substring search decides the match without a regex."""
+    _, _, remainder = _anchored(pattern)
+    rest = _after(remainder, F.lit(1))
+    raw = _raw_literal(rest)
+    shaped = remainder.startswith("%") & (_after(rest, F.char_length(raw)) == "%")
+    return F.regexp_replace(raw, r"\\(.)", "$1"), shaped
 
 
 def series_text(metric: Column, labels: Column) -> Column:

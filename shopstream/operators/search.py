@@ -10,14 +10,16 @@ products. Instead:
 * searches collapse to distinct patterns, and the catalog to one candidate
   per lower-cased name (the smallest ``(name, product_id, store_id)``, since
   names equal ignoring case match the same patterns);
-* every match must start with the pattern's literal head (the text before its
-  first wildcard), so candidates are keyed by their name prefixes of the head
-  lengths that occur and equi-joined to patterns on (length, head);
-* the full LIKE test then runs only on those pairs, and the smallest
-  candidate per pattern is the answer, joined back to every search.
-
-Only patterns that start with a wildcard meet every candidate, which is the
-work their meaning requires.
+* after its leading '_' wildcards, every match has the pattern's next literal
+  text at a fixed offset, so candidates are keyed by the name substrings at
+  the (offset, length) pairs that occur and equi-joined to patterns;
+* a pattern that is just that key plus the final '%' is decided by the join,
+  one shaped ``key%literal%`` by a substring search after the key; only the
+  others run the full LIKE test, on the pairs the key admits. The
+  smallest candidate per pattern is the answer, joined back to every search.
+
+Only patterns that start with '%' meet every candidate, which is the work
+their meaning requires.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.text import like_pattern, literal_head, search_term
+from shopstream.functions.text import (anchored_literal, floating_literal, like_pattern,
+                                       search_term)
 from shopstream.schemas import PRICE
 
 FOUND, NOT_FOUND, INVALID = "found", "not_found", "invalid"
@@ -48,20 +51,31 @@ def answer_patterns(patterns: DataFrame, catalog: DataFrame) -> DataFrame:
     """For distinct LIKE ``pattern`` values (lower-case), the first matching
     catalog product as ``hit`` struct(name, product_id, store_id); patterns
     without a match are absent."""
+    skip, literal, plain = anchored_literal(F.col("pattern"))
+    tail, floating = floating_literal(F.col("pattern"))
     keyed = (patterns.select("pattern").distinct()
-             .withColumn("head", literal_head(F.col("pattern")))
+             .select("pattern", skip.alias("skip"), literal.alias("head"), plain.alias("plain"),
+                     tail.alias("tail"), floating.alias("floating"))
              .withColumn("head_len", F.char_length("head")))
-    # Cut terms are at most 100 bytes, so there are at most 101 head lengths.
-    lengths = sorted(r[0] for r in keyed.select("head_len").distinct().collect())
-    if not lengths:
+    # Cut terms are at most 100 bytes, so skip + head_len <= 100: the shapes
+    # are a small, bounded set.
+    shapes = sorted((r[0], r[1]) for r in keyed.select("skip", "head_len").distinct().collect())
+    if not shapes:
         return keyed.select("pattern", F.lit(None).cast(
             "struct<name:string,product_id:string,store_id:string>").alias("hit")).limit(0)
-    prefixes = (_candidates(catalog)
-                .withColumn("head_len", F.explode(F.array(*[F.lit(n) for n in lengths])))
-                .filter(F.char_length("lname") >= F.col("head_len"))
-                .withColumn("head", F.expr("substring(lname, 1, head_len)")))
-    matches = (prefixes.join(keyed, ["head_len", "head"])
-               .filter(F.like(F.col("lname"), F.col("pattern"), F.lit("\\"))))
+    shape = F.explode(F.array(*[F.struct(F.lit(a).alias("skip"), F.lit(b).alias("head_len"))
+                                for a, b in shapes]))
+    keys = (_candidates(catalog)
+            .withColumn("_shape", shape)
+            .select("lname", "best", "_shape.skip", "_shape.head_len")
+            .filter(F.char_length("lname") >= F.col("skip") + F.col("head_len"))
+            .withColumn("head", F.expr("substring(lname, skip + 1, head_len)")))
+    # Decided by the key; by one substring search after the key; or by LIKE.
+    found_after = F.expr("tail = '' OR locate(tail, lname, skip + head_len + 1) > 0")
+    matches = (keys.join(keyed, ["skip", "head_len", "head"])
+               .filter(F.when(F.col("plain"), F.lit(True))
+                       .when(F.col("floating"), found_after)
+                       .otherwise(F.like(F.col("lname"), F.col("pattern"), F.lit("\\")))))
     return matches.groupBy("pattern").agg(F.min("best").alias("hit"))
 
 

@@ -227,3 +227,41 @@ def test_event_log_lines(spark):
 def test_catalog_rows_shape(spark):
     rows = P.catalog_rows(P.normalize_products(feed(spark)))
     assert rows.columns == ["seq"] + CATALOG_FIELDS
+
+
+@pytest.mark.parametrize("pattern,skip,literal,plain", [
+    ("ket%", 0, "ket", True),
+    ("_amp%", 1, "amp", True),
+    ("__%", 2, "", True),
+    ("%xl%", 0, "", False),
+    ("_a_b%", 1, "a", False),
+    ("50\\%%", 0, "50%", True),
+    ("a\\%", 0, "a%", False),
+])
+def test_anchored_literal(spark, pattern, skip, literal, plain):
+    from shopstream.functions.text import anchored_literal
+    row = spark.createDataFrame([(pattern,)], "pattern string").select(
+        *anchored_literal(F.col("pattern"))).first()
+    assert tuple(row) == (skip, literal, plain)
+
+
+@pytest.mark.parametrize("pattern,tail,floating", [
+    ("%xl%", "xl", True),
+    ("ab%c\\%d%", "c%d", True),
+    ("a%%", "", True),
+    ("ket%", "", False),
+    ("%x_l%", "x", False),
+    ("%a%b%", "a", False),
+])
+def test_floating_literal(spark, pattern, tail, floating):
+    from shopstream.functions.text import floating_literal
+    row = spark.createDataFrame([(pattern,)], "pattern string").select(
+        *floating_literal(F.col("pattern"))).first()
+    assert row[1] == floating and (not floating or row[0] == tail)
+
+
+def test_search_wildcard_shapes(spark):
+    catalog = catalog_of(spark, ["abc xl", "xlab", "a", "axb", "a%b"])
+    got = answer(spark, catalog, ["%xl", "a%%", "%x_", "a%b", "%\\%", "_x", "a\\%b", "x%a"])
+    assert got == {0: "abc xl", 1: "a", 2: "abc xl", 3: "a%b", 4: "a%b", 5: "axb", 6: "a%b",
+                   7: "xlab"}
