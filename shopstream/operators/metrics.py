@@ -103,7 +103,7 @@ def reading_text(object_name: Column, attribute: Column) -> Column:
     path = F.when(has_path, F.expr("substring(attribute, 1, length(attribute) - "
                                    "length(substring_index(attribute, '.', -1)) - 1)")
                   ).otherwise(F.lit(""))
-    return F.concat(domain, F.lit("<"), F.regexp_replace(props, ",", ", "), F.lit(">"),
+    return F.concat(domain, F.lit("<"), F.replace(props, F.lit(","), F.lit(", ")), F.lit(">"),
                     F.lit("<"), path, F.lit(">"), leaf)
 
 
@@ -116,6 +116,30 @@ def _substitute(template: Column, captures: list[Column]) -> Column:
     return out
 
 
+_REGEX_META = set(".^$*+?()[]{}|\\")
+
+
+def regex_literal_prefix(regex: str) -> str:
+    """Literal text every match of ``regex`` starts with (possibly '')."""
+    out = []
+    i = 0
+    while i < len(regex):
+        ch = regex[i]
+        if ch == "\\" and i + 1 < len(regex) and not regex[i + 1].isalnum():
+            literal, step = regex[i + 1], 2
+        elif ch in _REGEX_META:
+            break
+        else:
+            literal, step = ch, 1
+        if i + step < len(regex) and regex[i + step] in "?*{|":
+            break
+        out.append(literal)
+        if i + step < len(regex) and regex[i + step] == "+":
+            break
+        i += step
+    return "".join(out)
+
+
 def with_relabel(readings: DataFrame, rules: list[dict], matched_only: bool = False
                  ) -> DataFrame:
     """Adds ``_metric`` and ``_labels``: the sample name and labels of each
@@ -135,8 +159,10 @@ def with_relabel(readings: DataFrame, rules: list[dict], matched_only: bool = Fa
     df = readings.withColumn("_text", reading_text(F.col("object_name"), F.col("attribute")))
     rule_no = F.lit(None).cast("int")
     for r in reversed(ordered):
-        rule_no = F.when(F.col("_text").rlike(regexes[r["rule_no"]]), F.lit(r["rule_no"])
-                         ).otherwise(rule_no)
+        # A plain prefix test first, so the regex runs only on plausible text.
+        hit = (F.col("_text").startswith(regex_literal_prefix(r["pattern"]))
+               & F.col("_text").rlike(regexes[r["rule_no"]]))
+        rule_no = F.when(hit, F.lit(r["rule_no"])).otherwise(rule_no)
     df = df.withColumn("_rule", rule_no)
     if matched_only:
         df = df.filter(F.col("_rule").isNotNull())
@@ -147,18 +173,27 @@ def with_relabel(readings: DataFrame, rules: list[dict], matched_only: bool = Fa
         pairs = [x for k, v in values.items() for x in (F.lit(k), F.lit(v))]
         return F.element_at(F.create_map(*pairs), F.col("_rule"))
 
-    df = df.withColumn("_regex", lookup(regexes))
-    captures = [F.when(F.col("_rule").isNotNull(), F.expr(f"regexp_extract(_text, _regex, {i})"))
-                for i in range(1, groups + 1)]
+    # Each capture position takes the group of the chosen rule's own (literal,
+    # compiled once) regex.
+    for i in range(1, groups + 1):
+        df = df.withColumn(f"_c{i}", F.coalesce(*[
+            F.when(F.col("_rule") == n, F.regexp_extract("_text", rx, i))
+            for n, rx in regexes.items()]))
+    captures = [F.col(f"_c{i}") for i in range(1, groups + 1)]
     name = _substitute(lookup({r["rule_no"]: r["name"] for r in ordered}), captures)
-    label_tpl = F.from_json(lookup({r["rule_no"]: r["labels"] or "{}" for r in ordered}), LABELS)
-    labels = F.transform_values(label_tpl, lambda k, v: _substitute(v, captures))
+    labels = F.lit(None).cast(LABELS)
+    for r in reversed(ordered):
+        entries = sorted(json.loads(r["labels"] or "{}").items())
+        rule_map = (F.create_map(*[x for k, v in entries
+                                   for x in (F.lit(k), _substitute(F.lit(str(v)), captures))])
+                    if entries else F.create_map()).cast(LABELS)
+        labels = F.when(F.col("_rule") == r["rule_no"], rule_map).otherwise(labels)
     instance = F.create_map(F.lit("instance"), F.concat("host", F.lit(":" + EXPORTER_PORT)))
     metric = F.regexp_replace(F.lower(name), "[^a-zA-Z0-9_:]", "_")
     return (df.withColumn("_metric", F.when(F.col("_rule").isNotNull(), metric))
             .withColumn("_labels", F.when(F.col("_rule").isNotNull(),
                                           F.map_concat(labels, instance)))
-            .drop("_text", "_rule", "_regex"))
+            .drop("_text", "_rule", *[f"_c{i}" for i in range(1, groups + 1)]))
 
 
 def relabel_readings(readings: DataFrame, rules: list[dict]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators import metrics as X
 from shopstream.session import new_run_dir
-from shopstream.sources.tables import read_table
+from shopstream.sources.tables import read_table, spread
 
 DEFAULT_ENV = "fleet-00-a"
 DEFAULT_TOPIC = "t00.an"
@@ -19,18 +19,22 @@ DEFAULT_STEP = 60
 
 
 def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "metric_samples")
+    return spread(read_table(spark, tables_dir, "metric_samples"))
+
+
+def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread(read_table(spark, tables_dir, "jmx_readings"))
 
 
 def filter_readings(spark: SparkSession, tables_dir: str, allow=None, deny=None) -> DataFrame:
     """Readings kept by the intake's allow and deny lists."""
-    return X.filter_readings(read_table(spark, tables_dir, "jmx_readings"), allow, deny)
+    return X.filter_readings(_readings(spark, tables_dir), allow, deny)
 
 
 def relabel_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reading turned into a named, labelled sample by the relabel rules."""
     rules = X.collect_rules(read_table(spark, tables_dir, "relabel_rules"))
-    return X.relabel_readings(read_table(spark, tables_dir, "jmx_readings"), rules)
+    return X.relabel_readings(_readings(spark, tables_dir), rules)
 
 
 def metrics_ingest_job(spark: SparkSession, tables_dir: str, output_root: str | None = None
@@ -40,7 +44,7 @@ def metrics_ingest_job(spark: SparkSession, tables_dir: str, output_root: str |
     overwrite), so the same readings never give extra copies. Counts of
     dropped and unmatched readings are written beside it."""
     root = output_root or new_run_dir(spark, "metrics_ingest")
-    readings = read_table(spark, tables_dir, "jmx_readings")
+    readings = _readings(spark, tables_dir)
     kept = X.filter_readings(readings)
     rules = X.collect_rules(read_table(spark, tables_dir, "relabel_rules"))
     samples = X.relabel_readings(kept, rules)
