@@ -11,11 +11,13 @@ TERM_MAX_BYTES = 100
 
 def cut_utf8(text: Column, max_bytes: int = TERM_MAX_BYTES) -> Column:
     """First ``max_bytes`` UTF-8 bytes of ``text``, dropping a character the cut
-    would split. A UTF-8 character has at most four bytes, so the longest
-    valid prefix is among the last four cut points."""
+    would split. The cut splits a character exactly when the next byte is a
+    continuation byte (0x80-0xBF); the split character's leading bytes then
+    become one replacement character at the end, which is dropped."""
     raw = F.encode(text, "UTF-8")
-    return F.coalesce(*[F.try_validate_utf8(F.substring(raw, 1, max_bytes - d).cast("string"))
-                        for d in range(4)])
+    splits = F.hex(F.substring(raw, max_bytes + 1, 1)).between("80", "BF")
+    kept = F.make_valid_utf8(F.substring(raw, 1, max_bytes).cast("string"))
+    return F.when(splits, F.regexp_replace(kept, "\uFFFD$", "")).otherwise(kept)
 
 
 def search_term(term: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LONG_MAX = 2**63 - 1
+LONG_MIN = -(2**63)
 
 
 def rule_changes(rules: DataFrame) -> DataFrame:
@@ -31,44 +31,52 @@ def latest_rules(changes: DataFrame) -> DataFrame:
             .agg(F.max_by("blocked", "seq").alias("blocked"), F.max("seq").alias("rule_seq")))
 
 
-def block_intervals(changes: DataFrame) -> DataFrame:
+def block_intervals(changes: DataFrame, order: str = "seq") -> DataFrame:
     """Per name, the ``[blocked_from_seq, blocked_to_seq)`` spans in which it
     was blocked; ``blocked_to_seq`` is null while the block still holds.
+    ``order`` names the arrival-order column (``seq``, or any orderable
+    column such as a struct of timestamp and offsets); the span columns then
+    hold values of that column.
 
     A span starts at a blocking change whose previous change unblocked (or
     did not exist) and ends at the next unblocking change.
     """
-    by_name = Window.partitionBy("product_name").orderBy("seq")
+    by_name = Window.partitionBy("product_name").orderBy(order)
     later = by_name.rowsBetween(1, Window.unboundedFollowing)
+    extra = ["changed_at"] if "changed_at" in changes.columns else []
     return (changes
             .withColumn("prev_blocked", F.lag("blocked").over(by_name))
-            .withColumn("next_unblock", F.min(F.when(~F.col("blocked"), F.col("seq"))).over(later))
+            .withColumn("next_unblock", F.min(F.when(~F.col("blocked"), F.col(order))).over(later))
             .filter(F.col("blocked") & ~F.coalesce("prev_blocked", F.lit(False)))
-            .select("product_name", F.col("seq").alias("blocked_from_seq"),
-                    F.col("next_unblock").alias("blocked_to_seq"), "changed_at"))
+            .select("product_name", F.col(order).alias("blocked_from_seq"),
+                    F.col("next_unblock").alias("blocked_to_seq"), *extra))
 
 
-def _in_block(products: DataFrame, intervals: DataFrame):
-    p, i = products.alias("p"), intervals.alias("i")
+def _in_block(products: DataFrame, changes: DataFrame, order: str):
+    p, i = products.alias("p"), block_intervals(changes, order).alias("i")
     cond = ((F.col("p.name") == F.col("i.product_name"))
-            & (F.col("p.seq") >= F.col("i.blocked_from_seq"))
-            & (F.col("p.seq") < F.coalesce(F.col("i.blocked_to_seq"), F.lit(LONG_MAX))))
+            & (F.col(f"p.{order}") >= F.col("i.blocked_from_seq"))
+            & (F.col("i.blocked_to_seq").isNull()
+               | (F.col(f"p.{order}") < F.col("i.blocked_to_seq"))))
     return p, i, cond
 
 
-def block_products_asof(products: DataFrame, changes: DataFrame) -> DataFrame:
+def block_products_asof(products: DataFrame, changes: DataFrame, order: str = "seq"
+                        ) -> DataFrame:
     """Products not blocked by the rule in force for their exact name at their
-    ``seq``. An equi join on name with a range condition against the blocked
-    spans, which are few per name; adaptive execution broadcasts the spans when
-    they are small and otherwise splits a hot name's products across tasks."""
-    p, _, cond = _in_block(products, block_intervals(changes))
-    return p.join(block_intervals(changes).alias("i"), cond, "left_anti").select("p.*")
+    arrival ``order`` (at an equal order the rule counts first). An equi join
+    on name with a range condition against the blocked spans, which are few
+    per name; adaptive execution broadcasts the spans when they are small and
+    otherwise splits a hot name's products across tasks."""
+    p, i, cond = _in_block(products, changes, order)
+    return p.join(i, cond, "left_anti").select("p.*")
 
 
-def blocked_products_asof(products: DataFrame, changes: DataFrame) -> DataFrame:
+def blocked_products_asof(products: DataFrame, changes: DataFrame, order: str = "seq"
+                          ) -> DataFrame:
     """The complement of :func:`block_products_asof`: products stopped on arrival."""
-    p, _, cond = _in_block(products, block_intervals(changes))
-    return p.join(block_intervals(changes).alias("i"), cond, "left_semi").select("p.*")
+    p, i, cond = _in_block(products, changes, order)
+    return p.join(i, cond, "left_semi").select("p.*")
 
 
 def block_products_snapshot(products: DataFrame, block_list: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def search_products(searches: DataFrame, catalog: DataFrame) -> DataFrame:
     store_id and name, 'not_found', or 'invalid' for an empty term. Other
     search columns (``searched_at``...) are carried through."""
     s = searches.withColumn("pattern", F.when(F.col("term") != "", like_pattern(F.col("term"))))
-    answers = answer_patterns(s.filter(F.col("pattern").isNotNull()), catalog)
+    answers = answer_patterns(s.filter(F.col("term") != ""), catalog)
     joined = s.join(answers, "pattern", "left")
     status = (F.when(F.col("term") == "", F.lit(INVALID))
               .when(F.col("hit").isNotNull(), F.lit(FOUND)).otherwise(F.lit(NOT_FOUND)))

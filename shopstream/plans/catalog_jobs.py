@@ -85,15 +85,22 @@ def catalog_refresh_job(spark: SparkSession, tables_dir: str,
     version are never disturbed; a re-run writes the same table again)."""
     root = output_root or new_run_dir(spark, "catalog_refresh")
     allowed = M.block_products_asof(feed_records(spark, tables_dir), changes(spark, tables_dir))
-    checked = P.check_products(allowed)
-    quarantine = checked.filter(~F.col("valid")).select("seq", "product_id", "store_id",
-                                                        "reasons")
-    versioned.write_once(quarantine, f"{root}/quarantine")
+    # One pass stages every moderated record with its verdict; the invalid
+    # ones are the quarantine, the valid ones feed the merge.
+    staged = f"{root}/checked"
+    versioned.write_once(P.check_products(allowed), staged)
+    checked = spark.read.parquet(staged)
     rows = P.catalog_rows(checked.filter("valid").drop("valid", "reasons"))
     merged = C.upsert_catalog(catalog(spark, tables_dir), rows)
     return versioned.publish(spark, merged, f"{root}/catalog", 1)
 
 
+def quarantine(spark: SparkSession, refresh_root: str) -> DataFrame:
+    """Records a refresh run set aside, with every violated constraint."""
+    return (spark.read.parquet(f"{refresh_root}/checked").filter(~F.col("valid"))
+            .select("seq", "product_id", "store_id", "reasons"))
+
+
 def catalog_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which catalog keys a feed run inserted, updated or left unchanged."""
     old = read_table(spark, tables_dir, "catalog_snapshot").select("product_id", "store_id", "seq")

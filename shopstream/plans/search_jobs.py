@@ -12,6 +12,7 @@ from shopstream.operators.ranking import top_n_per_group
 from shopstream.plans.inputs import accepted_rows, catalog, day
 from shopstream.session import new_run_dir
 from shopstream.sources import event_log as L
+from shopstream.sources import versioned
 from shopstream.sources.tables import read_table
 
 
@@ -157,7 +158,12 @@ def search_request_job(spark: SparkSession, tables_dir: str, log_root: str | Non
     the credentials."""
     from shopstream.sources import http as H
     root = log_root or new_run_dir(spark, "event_log")
-    requests = H.ingest_search_requests(read_table(spark, tables_dir, "http_requests"))
+    # The parsed requests (user name and term only) are landed first: the run
+    # keeps a record of what it answered, and the search reads a plain table.
+    staged = f"{new_run_dir(spark, 'search_requests')}/parsed"
+    versioned.write_once(H.ingest_search_requests(read_table(spark, tables_dir, "http_requests")),
+                         staged)
+    requests = spark.read.parquet(staged)
     cat = catalog(spark, tables_dir)
     results = S.search_products(requests.withColumn("seq", F.col("request_id")), cat)
     L.append_event_log(S.find_events(results, cat), root, batch_id)

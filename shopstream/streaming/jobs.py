@@ -50,27 +50,36 @@ def _root(spark: SparkSession, root: str | None, job: str) -> str:
 
 # ---- moderation ------------------------------------------------------------
 
-def moderated_products(spark: SparkSession, tables_dir: str, max_files: int | None = None
-                       ) -> DataFrame:
-    """Stream of normalised products not blocked on arrival (the gate)."""
+def tagged_feed(spark: SparkSession, tables_dir: str, max_files: int | None = None
+                ) -> DataFrame:
+    """Rules and normalised products as one tagged stream in seq order."""
     rules = stream_table(spark, tables_dir, "rule_changes", max_files)
     products = P.normalize_products(stream_table(spark, tables_dir, "product_feed", max_files))
-    tagged = G.tag_rules(rules, [F.col("seq")]).unionByName(
-        G.tag_products(products, [F.col("seq")],
-                       F.struct("seq", *[F.col(c) for c in PRODUCT_FIELDS])))
-    return (G.gate(tagged).select(F.from_json("payload", PRODUCT_RECORD).alias("p"))
-            .select("p.*"))
+    payload = F.struct("seq", *[F.col(c) for c in PRODUCT_FIELDS])
+    tagged_products = G.tag_products(products, [F.col("seq")], payload)
+    return G.tag_rules(rules, [F.col("seq")], tagged_products.schema["payload"].dataType
+                       .simpleString()).unionByName(tagged_products)
 
 
 def stream_block_products(spark: SparkSession, tables_dir: str, root: str | None = None,
                           trigger: str = "available") -> DataFrame:
-    """Continuous moderation gate; returns the products it has passed (one
-    per seq: a redelivered record is the same record)."""
+    """Continuous moderation gate: each micro-batch writes the products it
+    lets through to its own folder; returns everything passed so far (one
+    row per seq: a redelivered record is the same record)."""
     root = _root(spark, root, "stream_block_products")
-    writer = (moderated_products(spark, tables_dir).writeStream.format("parquet")
-              .option("path", f"{root}/allowed").outputMode("append"))
-    _run(writer, "gate", root, trigger)
-    return spark.read.schema(PRODUCT_RECORD).parquet(f"{root}/allowed").dropDuplicates(["seq"])
+
+    def gate(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        allowed = G.gate_batch(spark, batch, f"{root}/gate_state", batch_id)
+        versioned.write_once(allowed.select("payload.*"), f"{root}/allowed/batch_id={batch_id}")
+        batch.unpersist()
+
+    _run(tagged_feed(spark, tables_dir).writeStream.foreachBatch(gate), "gate", root, trigger)
+    try:
+        allowed = spark.read.schema(PRODUCT_RECORD).parquet(f"{root}/allowed")
+    except Exception:  # nothing passed yet: the folder does not exist
+        allowed = spark.createDataFrame([], PRODUCT_RECORD)
+    return allowed.select(*PRODUCT_RECORD.names).dropDuplicates(["seq"])
 
 
 def stream_latest_rules(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -117,13 +126,16 @@ def stream_catalog(spark: SparkSession, tables_dir: str, root: str | None = None
         versioned.publish(spark, base, f"{root}/base", 0)
 
     def stage(batch: DataFrame, batch_id: int) -> None:
-        checked = P.check_products(batch)
+        batch.persist()
+        allowed = G.gate_batch(spark, batch, f"{root}/gate_state", batch_id).select("payload.*")
+        checked = P.check_products(allowed)
         versioned.write_once(checked.filter(~F.col("valid")).select(
             "seq", "product_id", "store_id", "reasons"), f"{root}/quarantine/batch_id={batch_id}")
         rows = P.catalog_rows(checked.filter("valid").drop("valid", "reasons"))
         versioned.publish(spark, rows.select(*CATALOG_FIELDS, "seq"), f"{root}/batches", batch_id)
+        batch.unpersist()
 
-    _run(moderated_products(spark, tables_dir).writeStream.foreachBatch(stage), "catalog", root,
+    _run(tagged_feed(spark, tables_dir).writeStream.foreachBatch(stage), "catalog", root,
          trigger)
     return compact_catalog(spark, root).select(*CATALOG_FIELDS, "seq")
 
@@ -195,25 +207,26 @@ def topic_to_catalog_stream(spark: SparkSession, tables_dir: str, root: str | No
     products, product_rejects = T.read_product_records(records, dedupe=False)
     rules, rule_rejects = T.read_rule_records(records, dedupe=False)
     order = [F.unix_micros("timestamp"), F.col("partition"), F.col("offset")]
-    tagged = G.tag_rules(rules, order).unionByName(G.tag_products(
-        products, order, F.struct(F.lit(0).cast("long").alias("seq"),
-                                  *[F.col(c) for c in PRODUCT_FIELDS])))
-    allowed = G.gate(tagged).select("o1", F.col("o2").cast("int").alias("partition"),
-                                    F.col("o3").alias("offset"),
-                                    F.from_json("payload", PRODUCT_RECORD).alias("p"))
-    allowed = allowed.select("o1", "partition", "offset", *[F.col(f"p.{c}") for c in PRODUCT_FIELDS])
+    payload = F.struct("partition", "offset", *[F.col(c) for c in PRODUCT_FIELDS])
+    tagged_products = G.tag_products(products, order, payload)
+    tagged = G.tag_rules(rules, order, tagged_products.schema["payload"].dataType.simpleString()
+                         ).unionByName(tagged_products)
 
     def stage(batch: DataFrame, batch_id: int) -> None:
-        checked = P.check_products(batch)
+        batch.persist()
+        allowed = G.gate_batch(spark, batch, f"{root}/gate_state", batch_id)
+        allowed = allowed.select(F.col("_order.o1").alias("o1"), "payload.*")
+        checked = P.check_products(allowed)
         versioned.write_once(checked.filter(~F.col("valid")).select(
             "partition", "offset", "product_id", "store_id", "reasons"),
             f"{root}/quarantine/batch_id={batch_id}")
         rows = P.catalog_rows(checked.filter("valid").drop("valid", "reasons"))
         versioned.publish(spark, rows, f"{root}/batches", batch_id)
+        batch.unpersist()
 
     _run(product_rejects.unionByName(rule_rejects).writeStream.format("parquet")
          .option("path", f"{root}/rejects"), "rejects", root, trigger)
-    _run(allowed.writeStream.foreachBatch(stage), "catalog", root, trigger)
+    _run(tagged.writeStream.foreachBatch(stage), "catalog", root, trigger)
     ids = [r[0] for r in versioned.committed(spark, f"{root}/batches").collect()]
     if not ids:
         empty = P.catalog_rows(spark.createDataFrame([], PRODUCT_RECORD)).drop("seq")
