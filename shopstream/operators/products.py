@@ -116,6 +116,26 @@ def catalog_rows(products: DataFrame) -> DataFrame:
         "tags", "images", "specifications")
 
 
+def catalog_documents(catalog: DataFrame) -> DataFrame:
+    """The inverse of :func:`catalog_rows`: stored rows back to the nested
+    product (price as {amount, currency}, stock as a 64-bit number) plus its
+    JSON document as the API returns it. Other columns are carried through."""
+    extra = [c for c in catalog.columns if c not in CATALOG_COLUMNS]
+    product = F.struct(
+        "product_id", "name", "sku", "brand", "category", "description",
+        F.struct(F.col("price_amount").cast("double").alias("amount"),
+                 F.col("price_currency").alias("currency")).alias("price"),
+        F.col("available_stock").cast("bigint").alias("available_stock"),
+        "tags", "images", "specifications", "store_id")
+    return catalog.select(*extra, product.alias("product")).select(
+        *extra, "product.*", F.to_json("product").alias("document"))
+
+
+CATALOG_COLUMNS = {"product_id", "store_id", "name", "sku", "brand", "category", "description",
+                   "price_amount", "price_currency", "available_stock", "tags", "images",
+                   "specifications"}
+
+
 def parse_catalog_snapshot(snapshot: DataFrame) -> DataFrame:
     """Stored catalog rows with tags, images and specifications parsed from
     their JSON text."""

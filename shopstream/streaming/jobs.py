@@ -257,3 +257,39 @@ def event_topic_landing_job(spark: SparkSession, tables_dir: str, root: str | No
     _run(events.writeStream.foreachBatch(land), "events", root, trigger)
     return (L.read_event_log(spark, log_root, keys=("partition", "offset"))
             .dropDuplicates(["partition", "offset"]))
+
+
+def stream_rule_topic_block_list(spark: SparkSession, tables_dir: str, root: str | None = None,
+                                 trigger: str = "available") -> DataFrame:
+    """The block list kept current from the rules topic. Streaming state holds
+    the newest record per (exact name, partition) by offset; each batch merges
+    the changed pairs into a versioned table, and the list picks per name the
+    greatest (timestamp, partition, offset) among its partitions' newest
+    records. Undecodable records go to a rejects folder."""
+    root = _root(spark, root, "rule_topic_block_list")
+    table = f"{root}/per_partition"
+    rules, rejects = T.read_rule_records(stream_table(spark, tables_dir, "topic_records"),
+                                         dedupe=False)
+    newest = (rules.groupBy("product_name", "partition")
+              .agg(F.max_by(F.struct("blocked", "timestamp"), "offset").alias("_l"),
+                   F.max("offset").alias("offset"))
+              .select("product_name", "partition", "offset", "_l.blocked", "_l.timestamp"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        previous = versioned.latest_version(spark, table, below=batch_id + 1)
+        merged = batch
+        if previous is not None:
+            merged = C.latest_by_key(versioned.read_version(spark, table, previous)
+                                     .unionByName(batch), ["product_name", "partition"], "offset")
+        versioned.publish(spark, merged, table, batch_id + 1)
+
+    _run(rejects.writeStream.format("parquet").option("path", f"{root}/rejects"), "rejects",
+         root, trigger)
+    _run(newest.writeStream.outputMode("update").foreachBatch(merge), "rules", root, trigger)
+    last = versioned.latest_version(spark, table)
+    if last is None:
+        return spark.createDataFrame([], "product_name string, blocked boolean, partition int, "
+                                         "offset bigint")
+    current = versioned.read_version(spark, table, last)
+    return (C.latest_by_key(current, ["product_name"], ["timestamp", "partition", "offset"])
+            .select("product_name", "blocked", "partition", "offset"))

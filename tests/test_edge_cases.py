@@ -265,3 +265,13 @@ def test_search_wildcard_shapes(spark):
     got = answer(spark, catalog, ["%xl", "a%%", "%x_", "a%b", "%\\%", "_x", "a\\%b", "x%a"])
     assert got == {0: "abc xl", 1: "a", 2: "abc xl", 3: "a%b", 4: "a%b", 5: "axb", 6: "a%b",
                    7: "xlab"}
+
+
+def test_catalog_documents_invert_catalog_rows(spark):
+    products = P.normalize_products(feed(spark, price_amount=12.5, available_stock=7,
+                                         tags='["a", "b,c"]', specifications='{"k": "v"}'))
+    back = P.catalog_documents(P.catalog_rows(products))
+    original = products.drop("seq").first().asDict(recursive=True)
+    restored = back.drop("seq", "document").first().asDict(recursive=True)
+    assert restored == original
+    assert '"price":{"amount":12.5,"currency":"EUR"}' in back.first().document

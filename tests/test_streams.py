@@ -68,3 +68,13 @@ def test_restart_resumes_from_checkpoint(spark, sf001):
     # The whole input was seen once, in three runs sharing one checkpoint.
     assert rows(rules) == rows(catalog_jobs.latest_rules(spark, sf001))
     assert rows(gate, ["seq"]) == rows(catalog_jobs.block_products_asof(spark, sf001), ["seq"])
+
+
+def test_streamed_rule_topic_block_list_equals_batch(spark, sf001):
+    assert rows(streaming.stream_rule_topic_block_list(spark, sf001)) == rows(
+        topic_jobs.rule_topic_block_list(spark, sf001))
+
+
+def test_stream_latest_rules_equals_batch(spark, sf001):
+    assert rows(streaming.stream_latest_rules(spark, sf001)) == rows(
+        catalog_jobs.latest_rules(spark, sf001))
