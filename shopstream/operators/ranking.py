@@ -24,9 +24,9 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     """Number all rows 1..N in ``order`` without gathering them in one task.
 
     Rows are range-partitioned by the order and sorted within partitions;
-    each partition numbers its rows locally, and a table of per-partition row
-    counts (one row per partition, so its size is bounded by the partition
-    count) gives each partition its offset.
+    each partition numbers its rows locally, and the row count of each
+    partition (one number per partition, so bounded by the partition count,
+    not by the data) gives every partition its offset.
     """
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered = ordered.withColumn("_pid", F.spark_partition_id())
@@ -41,10 +41,11 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
             yield batch
 
     local = ordered.mapInPandas(number, schema)
-    counts = local.groupBy("_pid").agg(F.max("_local").alias("_n"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
-            .withColumn(rank_col, (F.col("_local") + F.col("_offset")).cast("int"))
-            .drop("_pid", "_local", "_offset"))
+    sizes = sorted((r[0], r[1]) for r in local.groupBy("_pid").agg(F.max("_local")).collect())
+    offsets, total = [], 0
+    for pid, size in sizes:
+        offsets += [F.lit(pid), F.lit(total)]
+        total += size
+    offset = F.element_at(F.create_map(*offsets), F.col("_pid")) if offsets else F.lit(0)
+    return (local.withColumn(rank_col, (F.col("_local") + offset).cast("int"))
+            .drop("_pid", "_local"))

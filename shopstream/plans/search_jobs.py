@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators import catalog as C
 from shopstream.operators import offers as O
 from shopstream.operators import search as S
-from shopstream.operators.ranking import top_n_per_group
+from shopstream.operators.ranking import global_rank, top_n_per_group
 from shopstream.plans.inputs import accepted_rows, catalog, day
-from shopstream.session import new_run_dir
+from shopstream.session import new_run_dir, work_dir
 from shopstream.sources import event_log as L
 from shopstream.sources import versioned
 from shopstream.sources.tables import read_table
@@ -49,7 +49,10 @@ def successful_searches_per_shopper(spark: SparkSession, tables_dir: str) -> Dat
     """How many successful searches each shopper made, against the catalog
     built from moderated, valid submissions: the flagship query, touching
     moderation, the catalog, search, find events and offers."""
-    built = C.latest_products(accepted_rows(spark, tables_dir))
+    work_dir(spark)
+    # Written once to the checkpoint folder: both the search and the
+    # find-event join read it instead of repeating the moderation pipeline.
+    built = C.latest_products(accepted_rows(spark, tables_dir)).checkpoint()
     results = S.search_products(searches(spark, tables_dir), built)
     events = S.find_events(results, built)
     return O.user_offers(events, "seq")
@@ -145,9 +148,7 @@ def approx_top_terms(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
     counts = terms.groupBy("term").agg(F.count("*").alias("searches"))
     order = [F.col("searches").desc(), F.col("term").asc()]
     top = counts.orderBy(*order).limit(n)
-    # Numbering the n rows left after the limit needs no partitioning.
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "term", "searches")
+    return global_rank(top, order).select("rank", "term", "searches")
 
 
 def search_request_job(spark: SparkSession, tables_dir: str, log_root: str | None = None,
