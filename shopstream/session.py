@@ -24,6 +24,21 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, input_split_mb: int = 256) -> dict[str, str]:
+    """Sizing for a cluster run over large inputs: a generous initial shuffle
+    partition count (adaptive execution coalesces it down to partitions of
+    the advisory size at runtime), input splits sized to executor memory,
+    and skew splitting for partitions several times the median."""
+    return {
+        "spark.sql.shuffle.partitions": str(max(200, 4 * total_cores)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": f"{input_split_mb}m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "shopstream",
                   shuffle_partitions: int | None = None, **extra: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
