@@ -181,3 +181,14 @@ def test_block_list_job_and_product_api_catalog(spark, sf01):
     assert block_list.count() == rules.select("product_name").distinct().count()
     catalog = api_jobs.product_api_to_catalog_job(spark, sf01)
     assert catalog.count() == catalog.select("product_id", "store_id").distinct().count()
+
+
+def test_bucketed_block_scan_equals_single_window(spark, sf01):
+    from shopstream.operators import moderation as M
+    changes = M.rule_changes(read_table(spark, sf01, "rule_changes"))
+    whole = M.block_intervals(changes)
+    bucketed = M.block_intervals(changes, changes_per_scan=3)
+    assert rows(bucketed) == rows(whole)
+    feed = inputs.feed_records(spark, sf01)
+    assert rows(M.block_products_asof(feed, changes).select("seq")) == rows(
+        catalog_jobs.block_products_asof(spark, sf01).select("seq"))
