@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.operators.scans import ROWS_PER_SCAN, prev_and_next
 from shopstream.schemas import CATALOG_FIELDS
 
 KEY = ["product_id", "store_id"]
@@ -62,21 +63,16 @@ def catalog_by_category(catalog: DataFrame) -> DataFrame:
                  F.avg(F.col("price_amount").cast("double")).alias("avg_price")))
 
 
-def price_history(versions: DataFrame) -> DataFrame:
+def price_history(versions: DataFrame, rows_per_scan: int = ROWS_PER_SCAN) -> DataFrame:
     """Price intervals per key: consecutive versions with the same price merge;
     ``to_seq`` is the first seq of the next interval (null for the current).
-
-    Versions are few per key, so a window per key is cheap; the key is a
-    product in one store, which no single feed dominates.
-    """
-    w = Window.partitionBy(*KEY).orderBy("seq")
+    Both steps are ordered scans per key that split a hot key into buckets."""
     price = F.struct("price_amount", "price_currency")
-    starts = (versions
-              .withColumn("_prev", F.lag(price).over(w))
-              .filter(F.col("_prev").isNull() | (F.col("_prev") != price)))
-    return (starts.withColumn("to_seq", F.lead("seq").over(w))
-            .select(*KEY, F.col("seq").alias("from_seq"), "to_seq", "price_amount",
-                    "price_currency"))
+    marked = prev_and_next(versions, KEY, "seq", price, F.lit(False), rows_per_scan)
+    starts = marked.filter(F.col("_prev").isNull() | (F.col("_prev") != price)).drop("_prev", "_next")
+    bounded = prev_and_next(starts, KEY, "seq", F.lit(0), F.lit(True), rows_per_scan)
+    return bounded.select(*KEY, F.col("seq").alias("from_seq"), F.col("_next").alias("to_seq"),
+                          "price_amount", "price_currency")
 
 
 def approx_price_quantiles(catalog: DataFrame, accuracy: int = 10000) -> DataFrame:

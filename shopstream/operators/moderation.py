@@ -8,9 +8,11 @@ nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.operators.scans import ROWS_PER_SCAN, prev_and_next
+
 LONG_MIN = -(2**63)
 
 
@@ -31,13 +33,8 @@ def latest_rules(changes: DataFrame) -> DataFrame:
             .agg(F.max_by("blocked", "seq").alias("blocked"), F.max("seq").alias("rule_seq")))
 
 
-# Largest number of one name's changes scanned by a single window; names
-# with more are scanned in buckets of consecutive changes.
-CHANGES_PER_SCAN = 1_000_000
-
-
 def block_intervals(changes: DataFrame, order: str = "seq",
-                    changes_per_scan: int = CHANGES_PER_SCAN) -> DataFrame:
+                    rows_per_scan: int = ROWS_PER_SCAN) -> DataFrame:
     """Per name, the ``[blocked_from_seq, blocked_to_seq)`` spans in which it
     was blocked; ``blocked_to_seq`` is null while the block still holds.
     ``order`` names the arrival-order column (``seq``, or any orderable
@@ -45,50 +42,16 @@ def block_intervals(changes: DataFrame, order: str = "seq",
     hold values of that column.
 
     A span starts at a blocking change whose previous change unblocked (or
-    did not exist) and ends at the next unblocking change. When one name has
-    more than ``changes_per_scan`` changes, they are scanned in buckets of
-    consecutive changes instead of in one window, so no task sorts a hot
-    name's whole history.
+    did not exist) and ends at the next unblocking change. A name with more
+    than ``rows_per_scan`` changes is scanned in buckets, so no task sorts a
+    hot name's whole history.
     """
-    largest = changes.groupBy("product_name").count().agg(F.max("count")).first()[0]
-    if largest is not None and largest > changes_per_scan:
-        marked = _scan_in_buckets(changes, order, changes_per_scan)
-    else:
-        by_name = Window.partitionBy("product_name").orderBy(order)
-        later = by_name.rowsBetween(1, Window.unboundedFollowing)
-        marked = (changes
-                  .withColumn("prev_blocked", F.lag("blocked").over(by_name))
-                  .withColumn("next_unblock",
-                              F.min(F.when(~F.col("blocked"), F.col(order))).over(later)))
+    marked = prev_and_next(changes, ["product_name"], order, F.col("blocked"),
+                           ~F.col("blocked"), rows_per_scan)
     extra = ["changed_at"] if "changed_at" in changes.columns else []
-    return (marked.filter(F.col("blocked") & ~F.coalesce("prev_blocked", F.lit(False)))
+    return (marked.filter(F.col("blocked") & ~F.coalesce("_prev", F.lit(False)))
             .select("product_name", F.col(order).alias("blocked_from_seq"),
-                    F.col("next_unblock").alias("blocked_to_seq"), *extra))
-
-
-def _scan_in_buckets(changes: DataFrame, order: str, size: int) -> DataFrame:
-    """Previous flag and next unblocking change of every change, computed per
-    (name, bucket of ``size`` consecutive changes) and carried across buckets
-    through a per-(name, bucket) summary."""
-    from shopstream.operators.ranking import global_rank
-    numbered = global_rank(changes, [F.col(order), F.col("product_name")], "_pos")
-    numbered = numbered.withColumn("_bucket", F.floor((F.col("_pos") - 1) / F.lit(size)))
-    local = Window.partitionBy("product_name", "_bucket").orderBy(order)
-    scanned = (numbered
-               .withColumn("_prev", F.lag("blocked").over(local))
-               .withColumn("_next", F.min(F.when(~F.col("blocked"), F.col(order)))
-                           .over(local.rowsBetween(1, Window.unboundedFollowing))))
-    buckets = Window.partitionBy("product_name").orderBy("_bucket")
-    summary = (numbered.groupBy("product_name", "_bucket")
-               .agg(F.max_by("blocked", order).alias("_last"),
-                    F.min(F.when(~F.col("blocked"), F.col(order))).alias("_first_unblock"))
-               .withColumn("_carry_prev", F.lag("_last").over(buckets))
-               .withColumn("_carry_next", F.min("_first_unblock").over(
-                   buckets.rowsBetween(1, Window.unboundedFollowing)))
-               .select("product_name", "_bucket", "_carry_prev", "_carry_next"))
-    return (scanned.join(summary, ["product_name", "_bucket"])
-            .withColumn("prev_blocked", F.coalesce("_prev", "_carry_prev"))
-            .withColumn("next_unblock", F.coalesce("_next", "_carry_next")))
+                    F.col("_next").alias("blocked_to_seq"), *extra))
 
 
 def _in_block(products: DataFrame, changes: DataFrame, order: str):

@@ -187,8 +187,17 @@ def test_bucketed_block_scan_equals_single_window(spark, sf01):
     from shopstream.operators import moderation as M
     changes = M.rule_changes(read_table(spark, sf01, "rule_changes"))
     whole = M.block_intervals(changes)
-    bucketed = M.block_intervals(changes, changes_per_scan=3)
+    bucketed = M.block_intervals(changes, rows_per_scan=3)
     assert rows(bucketed) == rows(whole)
     feed = inputs.feed_records(spark, sf01)
     assert rows(M.block_products_asof(feed, changes).select("seq")) == rows(
         catalog_jobs.block_products_asof(spark, sf01).select("seq"))
+
+
+def test_bucketed_price_history_equals_single_window(spark, sf01):
+    stored = inputs.catalog(spark, sf01).select("product_id", "store_id", "seq", "price_amount",
+                                                "price_currency")
+    incoming = inputs.accepted_rows(spark, sf01).select("product_id", "store_id", "seq",
+                                                        "price_amount", "price_currency")
+    versions = stored.unionByName(incoming)
+    assert rows(C.price_history(versions, rows_per_scan=2)) == rows(C.price_history(versions))
