@@ -165,7 +165,12 @@ def with_relabel(readings: DataFrame, rules: list[dict], matched_only: bool = Fa
         rule_no = F.when(hit, F.lit(r["rule_no"])).otherwise(rule_no)
     df = df.withColumn("_rule", rule_no)
     if matched_only:
-        df = df.filter(F.col("_rule").isNotNull())
+        # Unmatched readings leave as an explode of an empty array rather than
+        # a filter, which the optimizer would push below this projection and
+        # so evaluate the rule chain twice.
+        keep = F.when(F.col("_rule").isNull(), F.array().cast("array<int>")).otherwise(
+            F.array(F.col("_rule")))
+        df = df.withColumn("_rule", F.explode(keep))
 
     def lookup(values: dict) -> Column:
         if not values:
