@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions import json as J
+from shopstream.functions import rows_where
 from shopstream.schemas import EVENT_FIELDS, PRODUCT_FIELDS
 
 # Topic names and schema ids of the four record types.
@@ -58,8 +59,9 @@ def decode_frames(records: DataFrame, schema_id: int) -> DataFrame:
 def _split(decoded: DataFrame, body_ok: Column, columns: list[Column]):
     checked = decoded.withColumn("reason", F.when(
         F.col("reason").isNull() & ~body_ok, F.lit("body")).otherwise(F.col("reason")))
-    good = checked.filter(F.col("reason").isNull()).select(*COORDINATES, "key", *columns)
-    rejects = checked.filter(F.col("reason").isNotNull()).select("topic", *COORDINATES, "reason")
+    good = rows_where(checked, F.col("reason").isNull()).select(*COORDINATES, "key", *columns)
+    rejects = rows_where(checked, F.col("reason").isNotNull()).select("topic", *COORDINATES,
+                                                                       "reason")
     return good, rejects
 
 
