@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+
+from shopstream.session import staged
 
 
 def top_n_per_group(df: DataFrame, group: list[str], order: list[Column], n: int,
@@ -21,31 +19,24 @@ def top_n_per_group(df: DataFrame, group: list[str], order: list[Column], n: int
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """Number all rows 1..N in ``order`` without gathering them in one task.
+    """Number all rows 1..N (bigint) in ``order`` without gathering them in
+    one task.
 
     Rows are range-partitioned by the order and sorted within partitions;
-    each partition numbers its rows locally, and the row count of each
-    partition (one number per partition, so bounded by the partition count,
-    not by the data) gives every partition its offset.
+    ``monotonically_increasing_id`` then holds the partition in its upper bits
+    and the row's place there in its lower 33. The rows are written with that
+    id before anything is counted, so the numbers stay consistent however
+    often they are read. One row count per partition gives its offset.
     """
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered = ordered.withColumn("_pid", F.spark_partition_id())
-    schema = StructType(ordered.schema.fields + [StructField("_local", LongType(), False)])
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = 0
-        for batch in batches:
-            batch = batch.copy()
-            batch["_local"] = range(seen + 1, seen + len(batch) + 1)
-            seen += len(batch)
-            yield batch
-
-    local = ordered.mapInPandas(number, schema)
-    sizes = sorted((r[0], r[1]) for r in local.groupBy("_pid").agg(F.max("_local")).collect())
+    numbered = staged(ordered.withColumn("_slot", F.monotonically_increasing_id()), "ranked")
+    numbered = numbered.withColumn("_part", F.shiftright("_slot", 33))
     offsets, total = [], 0
-    for pid, size in sizes:
-        offsets += [F.lit(pid), F.lit(total)]
+    for part, size in sorted(tuple(r) for r in numbered.groupBy("_part").count().collect()):
+        offsets.append((part, total))
         total += size
-    offset = F.element_at(F.create_map(*offsets), F.col("_pid")) if offsets else F.lit(0)
-    return (local.withColumn(rank_col, (F.col("_local") + offset).cast("int"))
-            .drop("_pid", "_local"))
+    before = df.sparkSession.createDataFrame(offsets, "_part bigint, _before bigint")
+    place = F.col("_slot").bitwiseAND(F.lit((1 << 33) - 1))
+    return (numbered.join(F.broadcast(before), "_part")
+            .withColumn(rank_col, place + F.col("_before") + 1)
+            .drop("_slot", "_part", "_before"))

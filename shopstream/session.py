@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins at
 # runtime (broadcast only when a shuffle stage proves small, split skewed
@@ -86,6 +86,32 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back.
+
+    Cuts the lineage: later steps see exactly these rows, whatever executors
+    are lost meanwhile, and do not compute them again. ``remove_staged``
+    deletes the written tables when their readers are done.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    df.write.parquet(path)
+    _STAGED.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_staged(spark: SparkSession) -> None:
+    """Delete the tables that ``staged`` wrote in this process."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    while _STAGED:
+        path = jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
+        path.getFileSystem(conf).delete(path, True)
+
+
+_STAGED: list[str] = []
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``tables_dir``."""
     return os.path.join(tables_dir, f"{name}.parquet")
