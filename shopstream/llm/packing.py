@@ -13,6 +13,7 @@ through the driver, and the result is the same for any partitioning.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -29,14 +30,20 @@ from shopstream.session import staged
 CAPACITY = 2048
 PIECES = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
 # Words whose ids a Python worker remembers; beyond it, it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 500_000
+MARKS = b"!#$%&()*+,-./:;=?@[]_|~"
+
+
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordIds(dict):
-    """Ids of white-space separated words as little-endian 32-bit numbers.
+    """Ids of words (lower-case UTF-8) as little-endian 32-bit numbers.
 
-    The tokenizer drops white space and never joins what it separates, so the
-    ids of a text are those of its words, and each word is encoded only once.
+    The tokenizer lowers letters, drops white space, and never joins what white
+    space separates or a letter with the punctuation after it. So the ids of a
+    text are those of its words and their last marks, and each is encoded once.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -44,15 +51,26 @@ class WordIds(dict):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
 
+    def _learn(self, words: set[bytes]) -> None:
+        parts = {}
+        for word in words:
+            stem = word.rstrip(MARKS)
+            parts[word] = (stem, word[len(stem):]) if stem[-1:].isalnum() else (word, b"")
+        new = list({part for pair in parts.values() for part in pair if part not in self})
+        encoded = self.tokenizer.encode_batch_fast([part.decode() for part in new],
+                                                   add_special_tokens=False)
+        for part, found in zip(new, encoded, strict=True):
+            self[part] = pack_ids(found.ids)
+        for word, (stem, marks) in parts.items():
+            self[word] = self[stem] + self[marks]
+
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = list({w for w in words if w not in self})
-        if len(self) + len(new) > REMEMBERED_WORDS:
+        words = text.encode().lower().split()
+        if len(self) > REMEMBERED_WORDS:
             self.clear()
-            new = list(set(words))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(
-                new, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+        new = {word for word in words if word not in self}
+        if new:
+            self._learn(new)
         return b"".join(map(self.__getitem__, words))
 
 
@@ -67,7 +85,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPAC
     """Pieces of the documents' ids, each text closed by ``end_id``. Only a
     longer document is cut, every ``capacity`` ids. A null text is empty: one
     piece holding only ``end_id``."""
-    end = np.array([end_id], "<u4").tobytes()
+    end = pack_ids([end_id])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = word_ids(tokenizer_path)
