@@ -30,7 +30,7 @@ from shopstream.session import staged
 CAPACITY = 2048
 PIECES = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
 # Words whose ids a Python worker remembers; beyond it, it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_200_000
 MARKS = b"!#$%&()*+,-./:;=?@[]_|~"
 
 

@@ -34,7 +34,7 @@ CHOOSING_WORDS = 8
 SPACING = 30
 # Any passage of LEAST_WORDS goes on for so many words from its first retained place.
 START_WORDS = LEAST_WORDS - SPACING + 1
-COMPARED_AT_ONCE = 50_000
+COMPARED_AT_ONCE = 1_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
