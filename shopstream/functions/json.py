@@ -56,7 +56,8 @@ def _is_number_type(t: Column) -> Column:
 
 
 def _is_integer_type(t: Column) -> Column:
-    return t.isin(*INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
+    # A fraction of zero (1.0) has a decimal type.
+    return t.isin(*INTEGER_TYPES)
 
 
 def number_ok(v: Column, path: str) -> Column:

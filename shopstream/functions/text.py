@@ -34,18 +34,18 @@ def like_pattern(term: Column) -> Column:
     escapes), and a trailing backslash turns the appended '%' into a literal.
     Case is ignored by matching lower-case forms on both sides.
     """
-    canonical = F.regexp_replace(F.concat(term, F.lit("%")), r"(\\[%_\\])|\\(.)", "$1$2")
+    canonical = F.regexp_replace(F.concat(term, F.lit("%")), r"(?s)(\\[%_\\])|\\(.)", "$1$2")
     return F.lower(canonical)
 
 
 def literal_head(pattern: Column) -> Column:
     """The literal text every match must start with: the pattern up to its first
     unescaped wildcard, with escapes resolved."""
-    return F.regexp_replace(_raw_literal(pattern), r"\\(.)", "$1")
+    return F.regexp_replace(_raw_literal(pattern), r"(?s)\\(.)", "$1")
 
 
 def _raw_literal(pattern: Column) -> Column:
-    return F.regexp_extract(pattern, r"^((?:[^%_\\]|\\.)*)", 1)
+    return F.regexp_extract(pattern, r"(?s)^((?:[^%_\\]|\\.)*)", 1)
 
 
 def _after(text: Column, n: Column) -> Column:
@@ -67,7 +67,7 @@ def _anchored(pattern: Column) -> tuple[Column, Column, Column]:
     rest = _after(pattern, skip)
     raw = _raw_literal(rest)
     remainder = _after(rest, F.char_length(raw))
-    return skip, F.regexp_replace(raw, r"\\(.)", "$1"), remainder
+    return skip, F.regexp_replace(raw, r"(?s)\\(.)", "$1"), remainder
 
 
 def floating_literal(pattern: Column) -> tuple[Column, Column]:
@@ -78,7 +78,7 @@ def floating_literal(pattern: Column) -> tuple[Column, Column]:
     rest = _after(remainder, F.lit(1))
     raw = _raw_literal(rest)
     shaped = remainder.startswith("%") & (_after(rest, F.char_length(raw)) == "%")
-    return F.regexp_replace(raw, r"\\(.)", "$1"), shaped
+    return F.regexp_replace(raw, r"(?s)\\(.)", "$1"), shaped
 
 
 def series_text(metric: Column, labels: Column) -> Column:

@@ -1,12 +1,9 @@
 """Product identity: catalog rows that are the same article across stores.
 
 Rows are linked when they share a product id, or share a non-empty sku; the
-groups are the connected components of those links. Rows with one product
-id are always together, so the graph is built over product ids (one node
-each) with an edge set of (product_id, sku) pairs, and labels spread by
-repeated min-propagation through the skus until nothing changes. Each round
-is two joins and two aggregates; a hot sku is pre-aggregated per task, and
-the labels are checkpointed every round so the plan does not grow.
+groups are the connected components of those links. The graph has a node for
+each product id and for each sku, so a sku of very many products adds one link
+for each of them, not for each pair.
 """
 
 from __future__ import annotations
@@ -14,32 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.operators.components import connected_components
 
-def identity_groups(rows: DataFrame, max_rounds: int = 10000) -> DataFrame:
+
+def identity_groups(rows: DataFrame) -> DataFrame:
     """For each (product_id, store_id, sku) row: the least (product_id,
     store_id) of its group and the group's size."""
-    key = F.struct("product_id", "store_id")
-    labels = rows.groupBy("product_id").agg(F.min(key).alias("label")).checkpoint()
-    edges = (rows.filter(F.col("sku") != "").select("product_id", "sku").distinct()
-             .checkpoint())
-    for _ in range(max_rounds):
-        by_sku = (edges.join(labels, "product_id").groupBy("sku")
-                  .agg(F.min("label").alias("sku_label")))
-        reached = (edges.join(by_sku, "sku").groupBy("product_id")
-                   .agg(F.min("sku_label").alias("reached")))
-        updated = (labels.join(reached, "product_id", "left")
-                   .select("product_id", F.least("label", F.coalesce("reached", "label"))
-                           .alias("label"), (F.col("reached") < F.col("label")).alias("_moved"))
-                   .checkpoint())
-        moved = updated.filter("_moved").limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"identity groups did not settle in {max_rounds} rounds")
-    grouped = rows.select("product_id", "store_id").join(labels, "product_id")
-    sizes = grouped.groupBy("label").agg(F.count("*").alias("group_size"))
-    return (grouped.join(sizes, "label")
-            .select("product_id", "store_id",
-                    F.col("label.product_id").alias("group_product_id"),
-                    F.col("label.store_id").alias("group_store_id"), "group_size"))
+    product = F.concat(F.lit("p"), "product_id")
+    links = rows.filter(F.col("sku") != "").select(
+        product.alias("product"), F.concat(F.lit("s"), "sku").alias("sku")).distinct()
+    reached = connected_components(links, "product", "sku")
+    grouped = (rows.select("product_id", "store_id", product.alias("node"))
+               .join(reached, "node", "left")
+               .select("product_id", "store_id", F.coalesce("low", "node").alias("label")))
+    groups = grouped.groupBy("label").agg(F.min(F.struct("product_id", "store_id")).alias("first"),
+                                          F.count("*").alias("group_size"))
+    return (grouped.join(groups, "label")
+            .select("product_id", "store_id", F.col("first.product_id").alias("group_product_id"),
+                    F.col("first.store_id").alias("group_store_id"), "group_size"))

@@ -107,37 +107,25 @@ def reading_text(object_name: Column, attribute: Column) -> Column:
                     F.lit("<"), path, F.lit(">"), leaf)
 
 
-def _substitute(template: Column, captures: list[Column]) -> Column:
-    """Replace $1..$n in ``template`` by the captures (higher numbers first, so
-    $1 never eats the start of $10)."""
-    out = template
-    for i in range(len(captures), 0, -1):
-        out = F.replace(out, F.lit(f"${i}"), captures[i - 1])
-    return out
-
-
-_REGEX_META = set(".^$*+?()[]{}|\\")
-
-
-def regex_literal_prefix(regex: str) -> str:
-    """Literal text every match of ``regex`` starts with (possibly '')."""
-    out = []
-    i = 0
-    while i < len(regex):
-        ch = regex[i]
-        if ch == "\\" and i + 1 < len(regex) and not regex[i + 1].isalnum():
-            literal, step = regex[i + 1], 2
-        elif ch in _REGEX_META:
-            break
+def _filled(template: str, captures: list[Column]) -> Column:
+    """``template`` with $1..$n replaced by the captures. A number beyond n
+    counts by its first digits ($12 is $1 and a 2 if there is no twelfth
+    capture); captured text is taken as it is."""
+    parts = []
+    for i, part in enumerate(re.split(r"\$([0-9]+)", template)):
+        taken = len(part) if i % 2 else 0
+        while taken and not 1 <= int(part[:taken]) <= len(captures):
+            taken -= 1
+        if taken:
+            parts += [captures[int(part[:taken]) - 1], F.lit(part[taken:])]
         else:
-            literal, step = ch, 1
-        if i + step < len(regex) and regex[i + step] in "?*{|":
-            break
-        out.append(literal)
-        if i + step < len(regex) and regex[i + step] == "+":
-            break
-        i += step
-    return "".join(out)
+            parts.append(F.lit("$" * (i % 2) + part))
+    return F.concat(*parts)
+
+
+def _group_count(pattern: str) -> int:
+    """Capturing groups of a Java pattern."""
+    return re.compile(re.sub(r"\(\?<(?![=!])", "(?P<", pattern)).groups
 
 
 def with_relabel(readings: DataFrame, rules: list[dict], matched_only: bool = False
@@ -146,23 +134,20 @@ def with_relabel(readings: DataFrame, rules: list[dict], matched_only: bool = Fa
     reading by the first rule, in ``rule_no`` order, whose regex matches the
     whole reading text (both null when none does).
 
-    The first matching rule number is one chained test; its regex and
-    templates are then looked up in literal maps, so the generated code stays
-    small however many rules there are.
+    The first matching rule number is one chained test; only that rule's
+    captures and templates are then evaluated.
     """
     ordered = sorted(rules, key=lambda r: r["rule_no"])
-    groups = max([re.compile(r["pattern"]).groups for r in ordered] + [0])
+    groups = max([_group_count(r["pattern"]) for r in ordered] + [0])
     # Every rule's regex is padded with empty groups to the same group count,
     # so one capture expression per position serves all rules.
     regexes = {r["rule_no"]: f"^(?:{r['pattern']})$"
-               + "()" * (groups - re.compile(r["pattern"]).groups) for r in ordered}
+               + "()" * (groups - _group_count(r["pattern"])) for r in ordered}
     df = readings.withColumn("_text", reading_text(F.col("object_name"), F.col("attribute")))
     rule_no = F.lit(None).cast("int")
     for r in reversed(ordered):
-        # A plain prefix test first, so the regex runs only on plausible text.
-        hit = (F.col("_text").startswith(regex_literal_prefix(r["pattern"]))
-               & F.col("_text").rlike(regexes[r["rule_no"]]))
-        rule_no = F.when(hit, F.lit(r["rule_no"])).otherwise(rule_no)
+        rule_no = F.when(F.col("_text").rlike(regexes[r["rule_no"]]),
+                         F.lit(r["rule_no"])).otherwise(rule_no)
     df = df.withColumn("_rule", rule_no)
     if matched_only:
         # Unmatched readings leave as an explode of an empty array rather than
@@ -172,12 +157,6 @@ def with_relabel(readings: DataFrame, rules: list[dict], matched_only: bool = Fa
             F.array(F.col("_rule")))
         df = df.withColumn("_rule", F.explode(keep))
 
-    def lookup(values: dict) -> Column:
-        if not values:
-            return F.lit(None).cast("string")
-        pairs = [x for k, v in values.items() for x in (F.lit(k), F.lit(v))]
-        return F.element_at(F.create_map(*pairs), F.col("_rule"))
-
     # Each capture position takes the group of the chosen rule's own (literal,
     # compiled once) regex.
     for i in range(1, groups + 1):
@@ -185,14 +164,15 @@ def with_relabel(readings: DataFrame, rules: list[dict], matched_only: bool = Fa
             F.when(F.col("_rule") == n, F.regexp_extract("_text", rx, i))
             for n, rx in regexes.items()]))
     captures = [F.col(f"_c{i}") for i in range(1, groups + 1)]
-    name = _substitute(lookup({r["rule_no"]: r["name"] for r in ordered}), captures)
-    labels = F.lit(None).cast(LABELS)
+    name, labels = F.lit(None).cast("string"), F.lit(None).cast(LABELS)
     for r in reversed(ordered):
         entries = sorted(json.loads(r["labels"] or "{}").items())
         rule_map = (F.create_map(*[x for k, v in entries
-                                   for x in (F.lit(k), _substitute(F.lit(str(v)), captures))])
+                                   for x in (F.lit(k), _filled(str(v), captures))])
                     if entries else F.create_map()).cast(LABELS)
-        labels = F.when(F.col("_rule") == r["rule_no"], rule_map).otherwise(labels)
+        chosen = F.col("_rule") == r["rule_no"]
+        labels = F.when(chosen, rule_map).otherwise(labels)
+        name = F.when(chosen, _filled(r["name"], captures)).otherwise(name)
     instance = F.create_map(F.lit("instance"), F.concat("host", F.lit(":" + EXPORTER_PORT)))
     metric = F.regexp_replace(F.lower(name), "[^a-zA-Z0-9_:]", "_")
     return (df.withColumn("_metric", F.when(F.col("_rule").isNotNull(), metric))
@@ -227,13 +207,9 @@ def intake_counts(readings: DataFrame, rules: list[dict], allow=None, deny=None)
         F.count(F.when(kept & has_value & F.col("_metric").isNull(), 1)).alias("unmatched"))
 
 
-def collect_rules(rules_df: DataFrame, max_rules: int = 10000) -> list[dict]:
-    """Relabel rules as a list, refusing a configuration larger than
-    ``max_rules`` (the rules become one expression, so they must stay small)."""
-    rows = rules_df.orderBy("rule_no").limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"more than {max_rules} relabel rules")
-    return [r.asDict() for r in rows]
+def collect_rules(rules_df: DataFrame) -> list[dict]:
+    """The relabel configuration as a list; the rules become one expression."""
+    return [r.asDict() for r in rules_df.orderBy("rule_no").collect()]
 
 
 # ---- samples ---------------------------------------------------------------

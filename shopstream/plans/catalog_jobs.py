@@ -92,7 +92,7 @@ def catalog_refresh_job(spark: SparkSession, tables_dir: str,
     checked = spark.read.parquet(staged)
     rows = P.catalog_rows(checked.filter("valid").drop("valid", "reasons"))
     merged = C.upsert_catalog(catalog(spark, tables_dir), rows)
-    return versioned.publish(spark, merged, f"{root}/catalog", 1)
+    return versioned.publish_next(spark, merged, f"{root}/catalog")
 
 
 def quarantine(spark: SparkSession, refresh_root: str) -> DataFrame:

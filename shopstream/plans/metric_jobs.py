@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators import metrics as X
 from shopstream.session import new_run_dir
-from shopstream.sources.tables import read_table, spread
+from shopstream.sources.tables import read_table
 
 DEFAULT_ENV = "fleet-00-a"
 DEFAULT_TOPIC = "t00.an"
@@ -19,11 +19,11 @@ DEFAULT_STEP = 60
 
 
 def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "metric_samples"))
+    return read_table(spark, tables_dir, "metric_samples")
 
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "jmx_readings"))
+    return read_table(spark, tables_dir, "jmx_readings")
 
 
 def filter_readings(spark: SparkSession, tables_dir: str, allow=None, deny=None) -> DataFrame:

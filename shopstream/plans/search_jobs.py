@@ -58,11 +58,20 @@ def successful_searches_per_shopper(spark: SparkSession, tables_dir: str) -> Dat
     return O.user_offers(events, "seq")
 
 
+def _log(spark: SparkSession, root: str | None, batch_id: str | None) -> tuple[str, str]:
+    """The log's folder and the batch to write; a log that exists already needs
+    a batch id, as one batch must not replace another."""
+    if root and batch_id is None:
+        raise ValueError("landing events in an existing log needs a batch_id")
+    return root or new_run_dir(spark, "event_log"), batch_id or "0"
+
+
 def append_event_log(spark: SparkSession, tables_dir: str, log_root: str | None = None,
-                     batch_id: str = "0") -> DataFrame:
+                     batch_id: str | None = None) -> DataFrame:
     """Land the find events of the logged searches in the event log and read
-    the landed events back."""
-    root = log_root or new_run_dir(spark, "event_log")
+    the landed events back. ``batch_id`` names the searches: landing the same
+    again replaces them, other batches stay."""
+    root, batch_id = _log(spark, log_root, batch_id)
     events = S.find_events(search_results(spark, tables_dir), catalog(spark, tables_dir))
     L.append_event_log(events, root, batch_id)
     return L.read_event_log(spark, root)
@@ -152,13 +161,13 @@ def approx_top_terms(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
 
 
 def search_request_job(spark: SparkSession, tables_dir: str, log_root: str | None = None,
-                       batch_id: str = "0") -> DataFrame:
+                       batch_id: str | None = None) -> DataFrame:
     """The search path: raw search requests answered against one snapshot of
     the stored catalog; found searches by named shoppers land in the event
     log under the lower-cased username. Only the user name is taken from
     the credentials."""
     from shopstream.sources import http as H
-    root = log_root or new_run_dir(spark, "event_log")
+    root, batch_id = _log(spark, log_root, batch_id)
     # The parsed requests (user name and term only) are landed first: the run
     # keeps a record of what it answered, and the search reads a plain table.
     staged = f"{new_run_dir(spark, 'search_requests')}/parsed"

@@ -31,14 +31,3 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(tables_dir)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a thinly split input over the available cores before CPU-heavy
-    per-row work (regexes, JSON parsing). A large input already arrives in
-    many splits and is returned unchanged, so this never adds a shuffle at
-    scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

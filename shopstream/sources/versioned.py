@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -48,12 +49,20 @@ def publish_partitions(spark: SparkSession, df: DataFrame, root: str, version) -
      .coalesce(1).write.mode("append").parquet(f"{root}/_commits"))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing was written there
+    yet. Any other failure to read is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def committed(spark: SparkSession, root: str) -> DataFrame:
     """Committed versions (empty when none)."""
-    try:
-        return spark.read.schema(COMMITS).parquet(f"{root}/_commits").select("version").distinct()
-    except Exception:  # no commit yet: the folder does not exist
-        return spark.createDataFrame([], COMMITS).select("version")
+    return read_or_empty(spark, f"{root}/_commits", COMMITS).select("version").distinct()
 
 
 def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
@@ -75,3 +84,9 @@ def publish(spark: SparkSession, df: DataFrame, root: str, version: int) -> Data
     write_once(df, version_path(root, version))
     commit(spark, root, version)
     return read_version(spark, root, version)
+
+
+def publish_next(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
+    """Like ``publish``, as the version after the newest committed one, so that
+    running a job again never touches a table that may be being read."""
+    return publish(spark, df, root, (latest_version(spark, root) or 0) + 1)

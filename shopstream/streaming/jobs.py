@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from shopstream.operators import catalog as C
 from shopstream.operators import products as P
@@ -75,10 +75,7 @@ def stream_block_products(spark: SparkSession, tables_dir: str, root: str | None
         batch.unpersist()
 
     _run(tagged_feed(spark, tables_dir).writeStream.foreachBatch(gate), "gate", root, trigger)
-    try:
-        allowed = spark.read.schema(PRODUCT_RECORD).parquet(f"{root}/allowed")
-    except Exception:  # nothing passed yet: the folder does not exist
-        allowed = spark.createDataFrame([], PRODUCT_RECORD)
+    allowed = versioned.read_or_empty(spark, f"{root}/allowed", PRODUCT_RECORD)
     return allowed.select(*PRODUCT_RECORD.names).dropDuplicates(["seq"])
 
 
@@ -184,10 +181,8 @@ def stream_offers(spark: SparkSession, tables_dir: str, root: str | None = None,
          .writeStream.format("parquet").option("path", f"{root}/rejected_lines"),
          "rejects", root, when)
     _run(counts.writeStream.outputMode("update").foreachBatch(publish), "offers", root, when)
-    try:
-        published = spark.read.parquet(f"{root}/offers_topic")
-    except Exception:  # nothing published yet: the folder does not exist
-        return spark.createDataFrame([], "username string, events bigint")
+    published = versioned.read_or_empty(spark, f"{root}/offers_topic", StructType([
+        StructField("batch_id", LongType()), StructField("value", BinaryType())]))
     body = F.from_json(F.expr("substring(value, 6)").cast("string"),
                        "username string, events bigint")
     decoded = published.select("batch_id", body.alias("o")).select("batch_id", "o.*")
