@@ -151,18 +151,19 @@ def reject_reasons_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per input stream, the seqs delivered more than once and whether all
-    copies are identical. Rows are compared by a hash of all columns plus a
-    distinct count per seq, so no group of copies is gathered in one place."""
+    copies are identical. Rows are compared by the least and greatest hash of
+    all columns per seq, so no group of copies is gathered in one place. Whether
+    a column is null is hashed too, as the hash passes over nulls."""
     out = None
     for stream in ["product_feed", "rule_changes", "search_log"]:
         df = read_table(spark, tables_dir, stream)
-        row_text = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+        row = F.xxhash64(*df.columns, *(F.isnull(c) for c in df.columns))
         per_seq = (df.groupBy("seq")
                    .agg(F.count("*").alias("copies"),
-                        F.countDistinct(F.sha2(row_text, 256)).alias("_variants"))
+                        (F.min(row) == F.max(row)).alias("identical"))
                    .filter(F.col("copies") > 1)
                    .select(F.lit(stream).alias("stream"), "seq", "copies",
-                           (F.col("_variants") == 1).alias("identical")))
+                           "identical"))
         out = per_seq if out is None else out.unionByName(per_seq)
     return out
 
