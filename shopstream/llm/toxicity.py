@@ -27,7 +27,7 @@ BUCKETS = 1 << 18
 TOXIC_SAMPLE = 4000
 UNLABELLED_SAMPLE = 8000
 STEPS = 200
-L1 = 3e-4
+L1 = 6e-4
 # ASCII letters in lower case, bytes of other letters as they are, spaces for all else.
 LETTERS = bytes(b if b >= 128 or chr(b).islower() else ord(chr(b).lower()) if chr(b).isupper()
                 else 32 for b in range(256))
@@ -93,13 +93,15 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) ->
 
 def train(docs: DataFrame, labels: DataFrame) -> Toxicity:
     """Fit on at most TOXIC_SAMPLE documents that ``labels`` (doc_id, toxic)
-    marks 1 and UNLABELLED_SAMPLE of all documents. The class prior is the
-    share of toxic rows among ``labels``."""
+    marks 1 and UNLABELLED_SAMPLE of all that it names, whatever it says of
+    them. The class prior is the share of toxic rows among ``labels``, so the
+    unlabelled texts must come from the same documents: toxic text can be more
+    or less common in the rest of the corpus."""
     marked = labels.filter("toxic is not null")
     prior = marked.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     chosen = (sample(marked.filter("toxic = 1").select("doc_id"), TOXIC_SAMPLE)
               .withColumn("toxic", F.lit(True))
-              .union(sample(docs.select("doc_id"), UNLABELLED_SAMPLE)
+              .union(sample(marked.select("doc_id"), UNLABELLED_SAMPLE)
                      .withColumn("toxic", F.lit(False))))
     rows = features_of(docs, chosen, lambda text: word_buckets(text).tobytes())
     texts = {side: [np.frombuffer(r.features, np.uint32) for r in rows if r.toxic is side]
