@@ -1,63 +1,60 @@
-"""Category suggestions for submitted products, learned from the catalog.
+"""Category suggestions for products, learned from products with a category.
 
-A multinomial naive Bayes model over the words of name, brand, description
-and tags, trained and applied entirely with joins and aggregates: the model
-is a table of (category, word, count) plus per-category totals, and scoring
-a product joins its words to that table and sums log-probabilities per
-candidate category.
+A word speaks for a category as far as it is more frequent there than
+elsewhere. The model is a table of (word, category, weight) with positive
+weights only, so a category that shares no word with a product keeps just its
+prior, and the best of those is the most frequent category. Learning and
+suggesting are joins and aggregates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MIN_WORD = 2
+# Products by which a word's share in a category is drawn towards the average.
+SMOOTHING = 30
+# Scores are whole millionths, so that a sum doesn't depend on its order.
+MILLIONTHS = 1_000_000
 
 
-def words(df: DataFrame, doc_key: list[str]) -> DataFrame:
-    """(doc_key..., word) for every word occurrence: lower-cased runs of
-    letters and digits of name, brand, description and tags."""
+def words(df: DataFrame, *carried: str) -> DataFrame:
+    """(carried..., word) for every different word of a row: lower-cased runs
+    of letters and digits of name, brand, description and tags."""
     text = F.concat_ws(" ", "name", "brand", "description", F.array_join("tags", " "))
-    tokens = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
-    return (df.select(*doc_key, F.explode(tokens).alias("word"))
-            .filter(F.char_length("word") >= MIN_WORD))
-
-
-def train(labelled: DataFrame, smoothing: float = 1.0) -> tuple[DataFrame, DataFrame]:
-    """Model tables from rows with ``category``: (category, word, weight)
-    with weight = log(count + smoothing) and (category, base, unseen) with
-    base = log prior and unseen = log(1 / (words in category + smoothing *
-    vocabulary))."""
-    docs = labelled.select(F.monotonically_increasing_id().alias("_doc"), "*")
-    occ = words(docs, ["_doc", "category"])
-    counts = occ.groupBy("category", "word").agg(F.count("*").alias("n"))
-    vocabulary = counts.select(F.countDistinct("word")).scalar()
-    totals = counts.groupBy("category").agg(F.sum("n").alias("total"))
-    priors = docs.groupBy("category").agg(F.count("*").alias("docs"))
-    all_docs = docs.select(F.count("*")).scalar()
-    cats = (priors.join(totals, "category", "left")
-            .withColumn("base", F.log(F.col("docs") / all_docs))
-            .withColumn("unseen", -F.log(F.coalesce("total", F.lit(0)) + smoothing * vocabulary))
-            .select("category", "base", "unseen"))
-    weights = counts.select("category", "word", F.log(F.col("n") + smoothing).alias("weight"))
-    return weights, cats
-
-
-def suggest(products: DataFrame, weights: DataFrame, cats: DataFrame,
-            doc_key: list[str]) -> DataFrame:
-    """Best category per product: argmax over categories sharing at least one
-    word with it of base + words * unseen + sum of matched weights; products
-    sharing no word get the category with the greatest prior."""
-    occ = words(products, doc_key)
-    n_words = occ.groupBy(*doc_key).agg(F.count("*").alias("_words"))
-    matched = (occ.join(weights, "word").groupBy(*doc_key, "category")
-               .agg(F.sum("weight").alias("_w")))
-    scored = (matched.join(cats, "category").join(n_words, doc_key)
-              .withColumn("score", F.col("base") + F.col("_words") * F.col("unseen") + F.col("_w")))
-    best = scored.groupBy(*doc_key).agg(
-        F.max_by(F.struct("category", "score"), F.struct("score", F.col("category"))).alias("_b"))
-    default = cats.orderBy(F.col("base").desc(), "category").limit(1).select("category").scalar()
-    return (products.select(*doc_key).join(best, doc_key, "left")
-            .select(*doc_key, F.coalesce("_b.category", default).alias("suggested_category"),
-                    F.col("_b.score").alias("score")))
+    found = F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+"))
+    return df.select(*carried, F.explode(found).alias("word")).filter("word != ''")
+
+
+def train(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The model of rows with a ``category``: (word, category, weight) and
+    (category, prior). Rows without one are passed over."""
+    labelled = labelled.filter("category is not null")
+    sizes = labelled.groupBy("category").agg(F.count("*").alias("size"))
+    total = sizes.select(F.sum("size")).scalar()
+    priors = sizes.select("category", "size", (F.col("size") / total).alias("share"))
+    counts = words(labelled, "category").groupBy("word", "category").agg(F.count("*").alias("here"))
+    overall = counts.groupBy("word").agg(F.sum("here").alias("anywhere"))
+    lift = F.log((F.col("here") / F.col("share") + SMOOTHING) / (F.col("anywhere") + SMOOTHING))
+    weights = (counts.join(overall, "word").join(priors, "category")
+               .select("word", "category", F.round(lift * MILLIONTHS).cast("bigint").alias("weight"))
+               .filter("weight > 0"))
+    return weights, priors.select(
+        "category", F.round(F.log("share") * MILLIONTHS).cast("bigint").alias("prior"))
+
+
+def suggest(products: DataFrame, weights: DataFrame, priors: DataFrame,
+            key: str) -> DataFrame:
+    """(key, suggested_category, score) for each product, unique by ``key``:
+    the category with the greatest sum of its prior and the weights of the
+    product's words. Null only if the model has no category."""
+    scored = (words(products, key).join(weights, "word").groupBy(key, "category")
+              .agg(F.sum("weight").alias("matched")).join(priors, "category")
+              .select(key, F.struct((F.col("prior") + F.col("matched")).alias("score"), "category")
+                      .alias("choice")))
+    best = scored.groupBy(key).agg(F.max("choice").alias("best"))
+    commonest = priors.select(F.max(F.struct(F.col("prior").alias("score"), "category"))).scalar()
+    return (products.select(key).join(best, key, "left")
+            .withColumn("best", F.greatest("best", commonest))
+            .select(key, F.col("best.category").alias("suggested_category"),
+                    (F.col("best.score") / MILLIONTHS).alias("score")))

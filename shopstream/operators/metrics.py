@@ -242,14 +242,13 @@ def _ts(value) -> Column:
 
 def select_series(samples: DataFrame, metric: str, matchers: dict[str, str] | None = None,
                   start=None, end=None) -> DataFrame:
-    """Samples of one metric within ``[start, end)`` satisfying the matchers,
+    """Samples of one metric from ``start`` to ``end``, both included, satisfying the matchers,
     with the canonical series name; exact repeats collapse and NaN is kept.
-    By default the range is the hour ending at the table's greatest ts."""
+    By default the range is the hour up to the table's greatest ts."""
     latest = samples.select(F.max("ts")).scalar()
     end_c = _ts(end) if end is not None else latest
     start_c = _ts(start) if start is not None else end_c - F.expr("INTERVAL 1 HOUR")
-    picked = samples.filter((F.col("metric") == metric) & (F.col("ts") >= start_c)
-                            & (F.col("ts") < end_c))
+    picked = samples.filter((F.col("metric") == metric) & F.col("ts").between(start_c, end_c))
     picked = parse_samples(picked).filter(matches(matchers))
     return (picked.select(series_text(F.col("metric"), F.col("labels")).alias("series"),
                           "ts", "value")

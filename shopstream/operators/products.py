@@ -39,11 +39,11 @@ def parsed_specifications(text: Column) -> Column:
     return F.transform_values(spec, lambda k, v: F.coalesce(v, F.lit("")))
 
 
-def normalize_products(feed: DataFrame) -> DataFrame:
+def normalize_products(feed: DataFrame, *carried: str) -> DataFrame:
     """Project decoded product records onto the twelve product fields, with
     zero values for nulls everywhere (nested fields included) and nothing else
     changed: no trimming, no case change, order and out-of-range values kept.
-    One output row per input row."""
+    One output row per input row, with the columns named in ``carried``."""
     return feed.select(
         "seq",
         _text("product_id").alias("product_id"),
@@ -59,6 +59,7 @@ def normalize_products(feed: DataFrame) -> DataFrame:
         parsed_images(F.col("images")).alias("images"),
         parsed_specifications(F.col("specifications")).alias("specifications"),
         _text("store_id").alias("store_id"),
+        *carried,
     )
 
 

@@ -40,3 +40,17 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     return (numbered.join(F.broadcast(before), "_part")
             .withColumn(rank_col, place + F.col("_before") + 1)
             .drop("_slot", "_part", "_before"))
+
+
+def median_per_group(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Exact ``median`` of ``value`` per ``group`` (the mean of the two middle
+    values of an even number), with the number of ``rows`` and the ``greatest``
+    value. The middle is found by rank, so no group is gathered in one place."""
+    ranked = global_rank(df.select(group, value), [F.col(group), F.col(value)], "_rank")
+    groups = ranked.groupBy(F.col(group).alias("_group")).agg(
+        F.count("*").alias("rows"), F.max(value).alias("greatest"), F.min("_rank").alias("_first"))
+    low = F.col("_first") + F.floor((F.col("rows") - 1) / 2)
+    high = F.col("_first") + F.floor(F.col("rows") / 2)
+    return (ranked.join(groups, F.col(group).eqNullSafe(F.col("_group")))
+            .filter(F.col("_rank").between(low, high))
+            .groupBy(group, "rows", "greatest").agg(F.avg(value).alias("median")))

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators import catalog as C
+from shopstream.operators import categories as G
 from shopstream.operators import moderation as M
 from shopstream.operators import products as P
-from shopstream.plans.inputs import accepted_rows, catalog, changes, feed_records
+from shopstream.operators.freshness import commit_lags, lags_per_store
+from shopstream.plans.inputs import (accepted_rows, allowed_records, catalog, changes,
+                                     feed_records)
 from shopstream.session import new_run_dir
 from shopstream.sources import versioned
 from shopstream.sources.tables import read_table
@@ -238,10 +241,41 @@ def product_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A suggested category for each submitted record (one per seq), from a
-    naive Bayes model trained on the stored catalog's words."""
-    from shopstream.operators import categories as G
-    weights, cats = G.train(catalog(spark, tables_dir))
+    """A suggested category for each submitted record (one per seq), learned
+    from the words of the stored catalog."""
+    weights, priors = G.train(catalog(spark, tables_dir))
     records = feed_records(spark, tables_dir)
-    suggested = G.suggest(records, weights, cats, ["seq"])
+    suggested = G.suggest(records, weights, priors, "seq")
     return records.select("seq", "product_id", "store_id", "category").join(suggested, "seq")
+
+
+def category_backtest(spark: SparkSession, tables_dir: str,
+                      cutoff: str = "2026-03-22 00:00:00 UTC", output_root: str | None = None
+                      ) -> DataFrame:
+    """How well categories can be suggested: learn from the products filed by
+    hand before ``cutoff`` and suggest one for each listed since. The share of
+    right suggestions, for each category and overall (category null), is
+    written beside the suggestions."""
+    root = output_root or new_run_dir(spark, "category_backtest")
+    items = read_table(spark, tables_dir, "curated_products").withColumn(
+        "tags", P.parsed_tags(F.col("tags")))
+    earlier = F.col("listed_at") < F.lit(cutoff).cast("timestamp")
+    later = items.filter(~earlier)
+    suggested = G.suggest(later, *G.train(items.filter(earlier)), "item_id")
+    result = versioned.publish_next(
+        spark, later.select("item_id", "category").join(suggested, "item_id").select(
+            "item_id", "category", F.col("suggested_category").alias("suggested")),
+        f"{root}/suggestions")
+    right = F.avg((F.col("category") == F.col("suggested")).cast("int")).alias("right")
+    versioned.publish_next(spark, result.filter("category is not null").rollup("category").agg(
+        F.count("*").alias("items"), right), f"{root}/accuracy")
+    return result
+
+
+def catalog_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store, how long accepted submissions take from being received to
+    the first commit of the catalog that holds them."""
+    accepted = P.valid_products(allowed_records(spark, tables_dir, "received_at"))
+    lags = commit_lags(accepted, read_table(spark, tables_dir, "catalog_snapshot"),
+                       read_table(spark, tables_dir, "catalog_commits"))
+    return lags_per_store(lags)

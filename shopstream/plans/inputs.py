@@ -10,10 +10,11 @@ from shopstream.operators import products as P
 from shopstream.sources.tables import read_table
 
 
-def feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """product_feed, one record per seq, normalised to the twelve product fields."""
+def feed_records(spark: SparkSession, tables_dir: str, *carried: str) -> DataFrame:
+    """product_feed, one record per seq, normalised to the twelve product fields,
+    with the columns named in ``carried``."""
     feed = read_table(spark, tables_dir, "product_feed")
-    return P.normalize_products(P.one_per_seq(feed))
+    return P.normalize_products(P.one_per_seq(feed), *carried)
 
 
 def changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,8 +26,9 @@ def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.parse_catalog_snapshot(read_table(spark, tables_dir, "catalog_snapshot"))
 
 
-def allowed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.block_products_asof(feed_records(spark, tables_dir), changes(spark, tables_dir))
+def allowed_records(spark: SparkSession, tables_dir: str, *carried: str) -> DataFrame:
+    return M.block_products_asof(feed_records(spark, tables_dir, *carried),
+                                 changes(spark, tables_dir))
 
 
 def accepted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,6 +64,14 @@ METRIC_SAMPLES = _struct(("ts", TimestampType()), ("metric", StringType()),
 RELABEL_RULES = _struct(("rule_no", IntegerType()), ("pattern", StringType()),
                         ("name", StringType()), ("labels", StringType()))
 
+CATALOG_COMMITS = _struct(("commit_id", LongType()), ("through_seq", LongType()),
+                          ("committed_at", TimestampType()))
+
+CURATED_PRODUCTS = _struct(("item_id", LongType()), ("listed_at", TimestampType()),
+                           ("name", StringType()), ("brand", StringType()),
+                           ("category", StringType()), ("description", StringType()),
+                           ("tags", StringType()))
+
 TABLES = {
     "product_feed": PRODUCT_FEED,
     "rule_changes": RULE_CHANGES,
@@ -75,6 +83,8 @@ TABLES = {
     "jmx_readings": JMX_READINGS,
     "metric_samples": METRIC_SAMPLES,
     "relabel_rules": RELABEL_RULES,
+    "catalog_commits": CATALOG_COMMITS,
+    "curated_products": CURATED_PRODUCTS,
 }
 
 # ---- records produced by the jobs --------------------------------------

@@ -106,27 +106,30 @@ def read_offer_records(records: DataFrame, dedupe: bool = True) -> tuple[DataFra
     return _split(decoded, _object_ok(OFFER_CHECKS), cols)
 
 
-def rule_records(changes: DataFrame) -> DataFrame:
-    """Rule changes as framed records of the rules topic, keyed by name."""
+def rule_records(changes: DataFrame, *carried: str) -> DataFrame:
+    """Rule changes as framed records of the rules topic, keyed by name, after
+    the columns named in ``carried``."""
     body = F.to_json(F.struct(F.col("product_name"), F.col("blocked")))
-    return changes.select("seq", F.lit(RULES_TOPIC).alias("topic"),
+    return changes.select(*carried, F.lit(RULES_TOPIC).alias("topic"),
                           key_bytes(F.col("product_name")).alias("key"),
                           frame(RULES_SCHEMA_ID, body).alias("value"))
 
 
-def product_records(products: DataFrame) -> DataFrame:
-    """Products (twelve fields) as framed records keyed by product name."""
+def product_records(products: DataFrame, *carried: str) -> DataFrame:
+    """Products (twelve fields) as framed records keyed by product name, after
+    the columns named in ``carried``."""
     body = F.to_json(F.struct(*[F.col(c) for c in PRODUCT_FIELDS]))
-    return products.select(F.lit(PRODUCTS_TOPIC).alias("topic"),
+    return products.select(*carried, F.lit(PRODUCTS_TOPIC).alias("topic"),
                            key_bytes(F.col("name")).alias("key"),
                            frame(PRODUCTS_SCHEMA_ID, body).alias("value"))
 
 
-def event_records(events: DataFrame) -> DataFrame:
-    """Find events as framed records keyed by username (description '')."""
+def event_records(events: DataFrame, *carried: str) -> DataFrame:
+    """Find events as framed records keyed by username (description ''), after
+    the columns named in ``carried``."""
     fields = [F.col(c) for c in EVENT_FIELDS[:4]] + [F.lit("").alias("description")] + \
         [F.col(c) for c in EVENT_FIELDS[4:]]
-    return events.select(F.lit(EVENTS_TOPIC).alias("topic"),
+    return events.select(*carried, F.lit(EVENTS_TOPIC).alias("topic"),
                          key_bytes(F.col("username")).alias("key"),
                          frame(EVENTS_SCHEMA_ID, F.to_json(F.struct(*fields))).alias("value"))
 

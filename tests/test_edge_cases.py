@@ -200,7 +200,7 @@ def test_product_records(spark):
 def test_rule_record_round_trip(spark):
     changes = spark.createDataFrame([(1, "Kettle", True), (2, "", False)],
                                     "seq bigint, product_name string, blocked boolean")
-    records = T.rule_records(changes).select(
+    records = T.rule_records(changes, "seq").select(
         "topic", F.lit(0).alias("partition"), F.col("seq").alias("offset"),
         F.current_timestamp().alias("timestamp"), "key", "value")
     good, rejects = T.read_rule_records(records)

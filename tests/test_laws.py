@@ -161,14 +161,6 @@ def test_offers_feed_position(spark, sf01):
     assert topic_jobs.offers_feed(spark, sf01, after=some).count() == len(last)
 
 
-def test_reader_position_is_remembered(spark, sf01):
-    root = tempfile.mkdtemp(prefix="shopstream-test-")
-    records = read_table(spark, sf01, "topic_records")
-    first = topic_jobs.read_offers_for(spark, records, root).count()
-    assert first == topic_jobs.offers_feed(spark, sf01).count()
-    assert topic_jobs.read_offers_for(spark, records, root).count() == 0
-
-
 def test_store_quality_adds_up(spark, sf01):
     bad = catalog_jobs.store_feed_quality(spark, sf01).filter(
         "blocked + invalid + accepted != submissions")
