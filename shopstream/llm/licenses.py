@@ -1,26 +1,35 @@
-"""License notices in documents, found with SQL expressions only.
-
-Documents are read through overlapping windows of word shingles, sized to the
-templates so that every occurrence lies whole in one of them and makes up at
-least a fifth of it. 64 bands of one MinHash value each then retrieve the
-template with a probability above 0.999999. Exact containment of the
-template's shingles verifies it. MinHash values can only be equal if a shingle
-is shared, so windows without any template shingle are left out beforehand.
+"""License notices and license texts in documents, found with SQL expressions only.
+
+Short notices ("under the MIT License") are looked up whole, by a hash of all
+their words. License texts and file headers are compared by shingles: each
+shingle of a document is looked up among those of all texts, and the matches
+are counted in overlapping windows sized to the text, so that every occurrence
+lies whole in one of them. Both are exact; no candidate is left out beforehand.
+
+Licenses quote and resemble each other. Where several claim the same words, the
+one that explains the most of them has them, so the three-clause BSD text is not
+reported as the two-clause one, nor "version 3 or later" as "version 3".
 """
 
 from __future__ import annotations
 
+import itertools
+import json
 import re
+from collections.abc import Iterable
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.llm.rows import let, read, with_row_key
 
 SHINGLE_WORDS = 5
 LEAST_CONTAINMENT = 0.8
-BANDS = 64
-# License notices as they stand in texts, by SPDX identifier.
+# Wordings of up to so many words must be there whole.
+NOTICE_WORDS = 20
+TEXTS = Path(__file__).parent / "license_texts"  # <SPDX identifier>[.<variant>].txt
+# A usual notice of each license, by SPDX identifier.
 TEMPLATES = {
     "MIT": "Released under the MIT License.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -31,89 +40,196 @@ TEMPLATES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, "
                "v. 2.0.",
 }
-
-
-def shingles_of(text: Column) -> Column:
-    """Hashes of the shingles of a text's words (letters and digits, in lower
-    case), in order; none for fewer words than a shingle has."""
-    def hashed(words: Column) -> Column:
-        hashes = F.transform(words, lambda word, i: F.xxhash64(
-            word, *(F.get(words, i + k) for k in range(1, SHINGLE_WORDS))))
-        return F.slice(hashes, 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(0)))
-
-    return let(F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}]+)"), F.lit(1)), hashed)
-
-
-def template_words(templates: dict[str, str]) -> list[str]:
-    """Words such that each shingle of a template has one: its longest."""
-    found = set()
-    for text in templates.values():
-        words = re.findall(r"[^\W_]+", text.lower())
-        for at in range(max(1, len(words) - SHINGLE_WORDS + 1)):
-            found.add(max(words[at:at + SHINGLE_WORDS], key=len))
+# What notices call a license. "LicenseRef-" marks names that leave the version open.
+NAMES = {
+    "MIT": ["MIT License", "MIT/Expat License", "Expat License", "MIT Open Source License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0",
+                   "Apache License, Version 2", "Apache 2.0", "Apache 2 License",
+                   "Apache Software License 2.0", "Apache Software License, Version 2.0",
+                   "Apache Public License 2.0"],
+    "LicenseRef-Apache": ["Apache License", "Apache Software License"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "two-clause BSD", "Simplified BSD License",
+                     "FreeBSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "three-clause BSD", "New BSD License",
+                     "Modified BSD License", "Revised BSD License",
+                     'BSD 3-Clause "New" or "Revised" License'],
+    "LicenseRef-BSD": ["BSD License", "BSD-style License"],
+    "ISC": ["ISC License"],
+    "Zlib": ["zlib License", "zlib/libpng License"],
+    "Unlicense": ["Unlicense License", "The Unlicense"],
+    "BSL-1.0": ["Boost Software License", "Boost Software License, Version 1.0"],
+    "MPL-1.1": ["Mozilla Public License 1.1", "Mozilla Public License, Version 1.1", "MPL 1.1"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, Version 2.0",
+                "Mozilla Public License, v. 2.0", "MPL 2.0", "MPL v2.0", "MPLv2"],
+    "EPL-1.0": ["Eclipse Public License 1.0", "Eclipse Public License v1.0", "EPL 1.0",
+                "Eclipse Public License, Version 1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0", "EPL 2.0",
+                "Eclipse Public License, Version 2.0"],
+    "CC0-1.0": ["CC0", "CC0 1.0", "Creative Commons Zero", "Creative Commons CC0"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+}
+GNU_NAMES = {
+    "GPL": (["GNU General Public License", "GNU GPL", "GPL"], ["1.0", "2.0", "3.0"]),
+    "LGPL": (["GNU Lesser General Public License", "GNU Library General Public License",
+              "GNU LGPL", "LGPL"], ["2.0", "2.1", "3.0"]),
+    "AGPL": (["GNU Affero General Public License", "GNU AGPL", "AGPL"], ["1.0", "3.0"]),
+    "GFDL": (["GNU Free Documentation License", "GNU FDL", "GFDL"], ["1.1", "1.2", "1.3"]),
+}
+LATER = ["or later", "or any later version", "or (at your option) any later version",
+         "or newer", "or higher", "or greater"]
+CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+
+
+def words_of(text: str) -> list[str]:
+    """Letters and digits in lower case, as documents are read too."""
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def _gnu_wordings() -> Iterable[tuple[str, str]]:
+    """Notices and the central sentence of the file headers of the GNU licenses."""
+    for family, (names, versions) in GNU_NAMES.items():
+        for name in names:
+            yield f"{family}-{versions[0]}-or-later", name  # any version, if none is named
+        for name, version in itertools.product(names, versions):
+            short = version.removesuffix(".0")
+            forms = {f"{name}{sep}{v}" for v in (short, version)
+                     for sep in (" version ", " v", " v. ", " ", *["v"] * (name == family))}
+            for form in sorted(forms):
+                yield f"{family}-{version}-only", form
+                for later in LATER:
+                    yield f"{family}-{version}-or-later", f"{form} {later}"
+            published = f"under the terms of the {name} as published by the Free Software Foundation"
+            yield f"{family}-{version}-only", f"{published}; version {short} of the License"
+            yield (f"{family}-{version}-or-later", f"{published}; either version {short} of the "
+                   "License, or (at your option) any later version")
+
+
+def _creative_commons_wordings() -> Iterable[tuple[str, str]]:
+    for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+        long = " ".join(CC_TERMS[term] for term in kind.split("-"))
+        split = long.replace("NonC", "Non C").replace("ShareA", "Share A").replace("NoD", "No D")
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            license = f"CC-{kind}-{version}"
+            yield license, f"creativecommons.org/licenses/{kind}/{version}"
+            for name in {f"CC {kind}", f"Creative Commons {kind}", f"Creative Commons {long}",
+                         f"Creative Commons {split}"}:
+                yield license, f"{name} {version}"
+                yield license, f"{name} License {version}"
+
+
+def wordings() -> list[tuple[str, str]]:
+    """(license, wording) of all known notices, file headers and license texts."""
+    named = [(license, name) for license, names in NAMES.items() for name in names]
+    found = {*TEMPLATES.items()}
+    for license, name in [*named, *_gnu_wordings(), *_creative_commons_wordings()]:
+        if len(words_of(name)) > NOTICE_WORDS or name.startswith(("under", "creativecommons")):
+            found.add((license, name))
+            continue
+        found.update((license, f"{before} {name}") for before in (
+            "under", "under the", "under a", "under an", "terms of the", "terms of",
+            "conditions of the", "OSI Approved"))
+    for license in {license for license, _ in found if not license.startswith("LicenseRef")}:
+        found.add((license, f"SPDX-License-Identifier: {license}"))
+        # Two words alone could be the end and the start of two sentences.
+        found.update((license, f"{before} {license}") for before in ("license", "licensed under")
+                     if len(words_of(f"{before} {license}")) > 2)
+    found |= {(license, wording.replace("License", "Licence")) for license, wording in found}
+    found |= {(path.name.removesuffix(".txt").removesuffix(".header").removesuffix(".holder"),
+               path.read_text("utf-8")) for path in TEXTS.glob("*.txt")}
     return sorted(found)
 
 
-def template_table(spark: SparkSession, templates: dict[str, str]) -> DataFrame:
-    """license, its ``shingles``, and ``reach``: the least power of two that
-    is no smaller than their number. Windows for it have twice as many."""
-    rows = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text"))
-                     for name, text in templates.items()))
-    shingles = spark.range(1).select(F.inline(rows)).select(
-        "license", F.array_distinct(shingles_of(F.col("text"))).alias("shingles"))
-    return shingles.filter("size(shingles) > 0").withColumn(
-        "reach", F.pow(F.lit(2), F.ceil(F.log2(F.size("shingles")))).cast("int"))
-
-
-def _with_bands(rows: DataFrame, shingles: str) -> DataFrame:
-    """``rows`` once for each band, with ``band`` and the MinHash ``least``."""
-    bands = F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda band: F.struct(
-        band.alias("band"),
-        F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, band))).alias("least")))
-    return rows.select("*", F.inline(bands))
-
-
-def _windows(shingles: Column, reach: int, known: list[int]) -> Column:
-    """Windows of twice ``reach`` shingles, one at every ``reach``, that hold a
-    ``known`` one."""
-    near = F.filter(F.transform(shingles, lambda s, i: F.when(
-        s.isin(known), F.floor(i / reach).cast("int"))), lambda block: block.isNotNull())
-    blocks = F.array_distinct(F.concat(near, F.transform(near, lambda b: F.greatest(
-        b - 1, F.lit(0)))))
-    return F.transform(blocks, lambda b: F.struct(
-        F.lit(reach).alias("reach"), (b * reach).alias("first_word"),
-        F.slice(shingles, b * reach + 1, 2 * reach).alias("window")))
-
-
-def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> DataFrame:
-    """Documents that hold a license notice: doc_id, license, ``containment``
-    (the share of the template's five-word shingles in the best window, at
-    least 0.8) and ``first_word``, where that window starts, counted from 0.
-
-    Null and empty texts hold none. A template of under five words is ignored.
-    Each of several rows with one doc_id is reported.
+def shingle_at(words: Column, i: Column) -> Column:
+    """The hash of the shingle that starts at word ``i``; the last ones are shorter."""
+    return F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE_WORDS)))
+
+
+def wording_table(spark: SparkSession, known: list[tuple[str, list[str]]]) -> DataFrame:
+    """One row for each hash of a wording: ``wording`` (its number), license,
+    ``notice`` (the number of words, for those looked up whole), ``hash``, the
+    number of ``hashes``, and ``reach``: the least power of two that is no
+    smaller than that. Windows have twice as many words."""
+    rows = F.from_json(F.lit(json.dumps([
+        {"wording": i, "license": license, "words": words}
+        for i, (license, words) in enumerate(known)])),
+        "array<struct<wording: int, license: string, words: array<string>>>")
+    length = F.size("words")
+    hashes = F.when(length <= NOTICE_WORDS, F.array(F.xxhash64("words", length))).otherwise(
+        F.array_distinct(F.transform(F.sequence(F.lit(0), length - SHINGLE_WORDS),
+                                     lambda i: shingle_at(F.col("words"), i))))
+    return (spark.range(1).select(F.inline(rows)).select(
+        "wording", "license", F.when(length <= NOTICE_WORDS, length).alias("notice"),
+        hashes.alias("all"))
+        .select("wording", "license", "notice", F.size("all").alias("hashes"),
+                F.pow(F.lit(2), F.ceil(F.log2(F.size("all")))).cast("int").alias("reach"),
+                F.explode("all").alias("hash")))
+
+
+def _hashes_at_words(words: Column, notices: list[list[str]]) -> Column:
+    """For each word the hash of its shingle and, where one of the ``notices``
+    can start, those of as many words as such notices have."""
+    lengths: dict[int, set[str]] = {}
+    for notice in notices:
+        lengths.setdefault(len(notice), set()).add(notice[0])
+    whole = [(length, sorted(first)) for length, first in sorted(lengths.items())]
+    starts = sorted({notice[0] for notice in notices})
+
+    def at_word(word: Column, i: Column) -> Column:
+        shingle = shingle_at(words, i)
+        if not whole:
+            return F.array(shingle)
+        return F.when(word.isin(starts), F.array(shingle, *(
+            F.when(word.isin(first), F.xxhash64(F.slice(words, i + 1, F.lit(length)), F.lit(length)))
+            for length, first in whole))).otherwise(F.array(shingle))
+
+    return F.transform(words, at_word)
+
+
+def find_licenses(docs: DataFrame, known: Iterable[tuple[str, str]] | None = None) -> DataFrame:
+    """Documents that hold a license notice or text: doc_id, license,
+    ``containment`` (1 for a notice; for a text or file header the share of its
+    five-word shingles that is there, at least 0.8) and ``first_word``, where it
+    starts, counted from 0.
+
+    ``known`` are pairs of a license and a wording, by default ``wordings()``.
+    Null and empty texts hold none. Each of several rows with one doc_id is
+    reported. A notice whose words also stand in a license text around it
+    counts as a part of that text.
     """
-    table = template_table(docs.sparkSession, templates)
-    known: dict[int, set[int]] = {}
-    for row in table.collect():  # as many rows as there are templates
-        known.setdefault(row.reach, set()).update(row.shingles)
-    if not known:
-        known = {1: set()}
-    text = F.lower(F.col("text").cast("string"))
-    candidate = F.lit(False)
-    for word in template_words(templates):
-        candidate |= text.contains(word)
-    shingled = (with_row_key(docs.select("doc_id", "text"), "_key").filter(candidate)
-                .select("doc_id", "_key", shingles_of(F.col("text").cast("string")).alias("shingles")))
-    windows = shingled.select("doc_id", "_key", F.inline(F.concat(*(
-        _windows(F.col("shingles"), reach, sorted(some)) for reach, some in known.items()))))
-    bands = _with_bands(table, "shingles").withColumnRenamed("shingles", "template")
-    hits = _with_bands(windows, "window").join(F.broadcast(bands), ["reach", "band", "least"])
-    share = F.size(F.array_intersect("window", "template")) / F.size("template")
-    return (hits.select("doc_id", "_key.file", "_key.place", "license", "first_word",
-                        share.alias("containment"))
-            .filter(F.col("containment") >= LEAST_CONTAINMENT)
-            .groupBy("doc_id", "file", "place", "license")
+    split = [(license, words) for license, text in (wordings() if known is None else known)
+             if (words := words_of(text))]
+    table = wording_table(docs.sparkSession, split)
+    notices = [words for _, words in split if len(words) <= NOTICE_WORDS]
+    words = F.regexp_extract_all(F.lower(F.col("text").cast("string")),
+                                 F.lit(r"([\p{L}\p{N}]+)"), F.lit(1))
+    row = ["doc_id", "file", "place"]
+    hits = (with_row_key(docs.select("doc_id", "text"), "_key")
+            .select("doc_id", "_key.file", "_key.place",
+                    F.posexplode(let(words, lambda w: _hashes_at_words(w, notices)))
+                    .alias("at", "_hashes"))
+            .select(*row, "at", F.explode("_hashes").alias("hash"))
+            .join(F.broadcast(table), "hash"))
+    block = F.floor(F.col("at") / F.col("reach"))
+    blocks = F.when(F.col("notice").isNotNull() | (block == 0), F.array(block)).otherwise(
+        F.array(block - 1, block))
+    occurrence = [*row, "wording", "license", "notice", "hashes", "block"]
+    share = F.size("_found") / F.col("hashes")
+    occurrences = (hits.withColumn("block", F.explode(blocks)).groupBy(*occurrence)
+                   .agg(F.collect_set("hash").alias("_found"), F.collect_set("at").alias("_at"))
+                   .withColumn("containment", share)
+                   .filter(F.col("containment") >= LEAST_CONTAINMENT)
+                   .withColumn("explained", F.coalesce("notice", F.size("_found"))))
+    claimed = F.when(F.col("notice").isNotNull(), F.sequence(
+        F.get("_at", F.lit(0)), F.get("_at", F.lit(0)) + F.col("notice") - 1)).otherwise(F.col("_at"))
+    claims = occurrences.select(*occurrence, "containment", "explained",
+                                F.explode(claimed).alias("word"))
+    best = F.max(F.struct("explained", "containment", "license")).over(
+        Window.partitionBy("file", "place", "word"))
+    return (claims.withColumn("_has", (best["license"] == F.col("license")).cast("int"))
+            .groupBy(*occurrence, "containment")
+            .agg(F.avg("_has").alias("_share"), F.min("word").alias("first_word"))
+            .filter("_share > 0.5")
+            .groupBy(*row, "license")
             .agg(F.max("containment").alias("containment"),
                  F.max_by("first_word", F.struct("containment", -F.col("first_word")))
                  .alias("first_word"))
@@ -121,5 +237,5 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> Dat
 
 
 def licenses_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The license notices in every document."""
+    """The license notices and texts in every document."""
     return find_licenses(read(spark, tables_dir))

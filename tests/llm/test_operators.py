@@ -166,6 +166,33 @@ def test_licenses_inside_other_text(spark, docs, no_docs):
     assert licenses.find_licenses(docs).count() == licenses.find_licenses(no_docs).count() == 0
 
 
+def test_licenses_in_full_texts_headers_and_other_wordings(spark):
+    header = ("# {0} is free software; you can redistribute it and/or modify it\n# under the terms "
+              "of the GNU {1} as published by\n# the Free Software Foundation; either version {2} "
+              "of the License, or\n# (at your option) any later version.")
+    expected = [
+        ("We publish it licensed under the MIT License, as always", {"MIT"}),
+        ("distributed under the terms of the MIT licence", {"MIT"}),
+        (header.format("This program", "General Public License", 3), {"GPL-3.0-or-later"}),
+        (header.format("Foo", "General Public License", 2), {"GPL-2.0-or-later"}),
+        (header.format("This library", "Lesser General Public License", 2.1), {"LGPL-2.1-or-later"}),
+        ("available under the GPLv3 or later", {"GPL-3.0-or-later"}),
+        ("/* SPDX-License-Identifier: BSD-2-Clause */", {"BSD-2-Clause"}),
+        ("Code is under Apache 2.0, texts are under CC BY-SA 4.0.", {"Apache-2.0", "CC-BY-SA-4.0"}),
+        ("people under the sun need no license", set())]
+    for path in sorted(licenses.TEXTS.glob("*.txt")):
+        name = path.name.removesuffix(".txt")
+        for variant in (".header", ".holder"):
+            name = name.removesuffix(variant)
+        expected.append((f"{prose(1, 70)} {path.read_text('utf-8')} {prose(2, 50)}", {name}))
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(expected)],
+                                 "doc_id bigint, text string")
+    found = defaultdict(set)
+    for r in licenses.find_licenses(rows).collect():
+        found[r.doc_id].add(r.license)
+    assert [found[i] for i in range(len(expected))] == [names for _, names in expected]
+
+
 def test_benchmark_items_with_replaced_words(spark, docs, no_docs):
     items = [(i, prose(1000 + i, 8 + i)) for i in range(40)] + [(None, None), (50, "a b")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
