@@ -4,7 +4,7 @@ Of a document's suffixes only those are retained that start where a hash of
 the next few words is the least in its surroundings. Such places depend on
 nothing but the words there, so equal passages retain equal suffixes. Sorted,
 the suffixes that share the most words are neighbours. Each is compared with
-the next, the match is extended right and left from the retained places, and
+the nearest ones from other documents, the match is extended right and left from the retained places, and
 matches that are long enough in total are merged into passages.
 
 Suffixes that share no start with any other are dropped before the sort. The
@@ -50,7 +50,7 @@ def _joint_hashes(words: np.ndarray, size: int) -> np.ndarray:
 def retained_suffixes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places (word numbers) of the retained suffixes of START_WORDS words or
     more, the hashes of their starts, and one byte for each word of the text
-    (from 1). Of suffixes with equal starts only the first is retained."""
+    (from 1)."""
     found = text.encode().split()
     words = np.fromiter(map(zlib.crc32, found), np.uint64, len(found))
     marks = (words % np.uint64(255) + np.uint64(1)).astype(np.uint8)
@@ -61,8 +61,7 @@ def retained_suffixes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     around = np.lib.stride_tricks.sliding_window_view(choosing, SPACING)
     places = np.unique(np.arange(len(around)) + around.argmin(1))
     places = places[places < len(starts)]
-    hashes, first = np.unique(starts[places], return_index=True)
-    return places[first], hashes, marks
+    return places, starts[places], marks
 
 
 def _context(marks: np.ndarray, places: np.ndarray, first: int, step: int) -> np.ndarray:
@@ -81,14 +80,16 @@ def _binary(rows: np.ndarray) -> pa.Array:
 
 def suffixes(docs: DataFrame, with_context: bool) -> DataFrame:
     """The retained suffixes of ``docs`` (doc_id, text and row key ``_key``):
-    ``start``, the hash of their first words; with context also the row, the
-    word number ``at``, and what follows and precedes."""
+    ``start``, the hash of their first words, once for each row; with context all
+    of them, with the row, the word number ``at``, and what follows and precedes."""
     def retained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text in enumerate(batch.column("text")):
                 places, hashes, marks = retained_suffixes(text.as_py() or "")
                 if not len(places):
                     continue
+                if not with_context:
+                    hashes = np.unique(hashes)
                 columns = {"start": pa.array(hashes.view(np.int64))}
                 if with_context:
                     for name in ("doc_id", "file", "place"):
@@ -107,33 +108,42 @@ def suffixes(docs: DataFrame, with_context: bool) -> DataFrame:
 MATCHES = "doc_id bigint, file bigint, place bigint, first_word bigint, end_word bigint, other bigint"
 
 
+def _shared(marks: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many marks the rows ``one`` and ``other`` share from their first on."""
+    equal = (marks[one] == marks[other]) & (marks[one] > 0)
+    return np.cumprod(equal, axis=1, dtype=np.uint8).sum(1, np.int64)
+
+
 def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches of at least LEAST_WORDS between neighbours in rows sorted by
-    ``rank``, one for each of the two documents."""
-    last = None
+    """Matches of at least LEAST_WORDS between each suffix and its nearest
+    neighbours from other rows, in either direction, in suffixes sorted by ``rank``."""
+    carried = None
     for batch in batches:
-        table = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
-        last = batch.slice(len(batch) - 1)
-        if len(table) < 2:
-            continue
-        number = {n: table[n].to_numpy() for n in ("rank", "start", "at")}
-        adjacent = (np.diff(number["rank"]) == 1) & (np.diff(number["start"]) == 0)
-
-        def shared(name: str, table: pa.Table = table) -> np.ndarray:
-            marks = np.frombuffer(b"".join(table[name].to_pylist()), np.uint8).reshape(
-                -1, SPACING - 1)
-            equal = (marks[1:] == marks[:-1]) & (marks[1:] > 0)
-            return np.cumprod(equal, axis=1, dtype=np.uint8).sum(1, np.int64)
-
-        right, left = START_WORDS + shared("after"), shared("before")
-        pairs = np.nonzero(adjacent & (left + right >= LEAST_WORDS))[0]
-        for one, other in ((pairs, pairs + 1), (pairs + 1, pairs)):
+        table = pa.Table.from_batches([batch] if carried is None else [carried, batch])
+        table = table.combine_chunks()
+        number = {n: table[n].to_numpy() for n in ("start", "file", "place", "at")}
+        after, before = (np.frombuffer(b"".join(table[n].to_pylist()), np.uint8).reshape(
+            -1, SPACING - 1) for n in ("after", "before"))
+        # Suffixes of one row in a row have the same neighbours: those around them all.
+        new = np.ones(len(table) + 1, bool)
+        new[1:-1] = (np.diff(number["file"]) != 0) | (np.diff(number["place"]) != 0)
+        edges = np.nonzero(new)[0]
+        streak = np.cumsum(new[:-1]) - 1
+        for neighbour in (edges[streak] - 1, edges[streak + 1]):
+            one = np.nonzero((neighbour >= 0) & (neighbour < len(table)))[0]
+            one = one[number["start"][one] == number["start"][neighbour[one]]]
+            other = neighbour[one]
+            right, left = START_WORDS + _shared(after, one, other), _shared(before, one, other)
+            long = left + right >= LEAST_WORDS
             at = number["at"][one]
             yield pa.RecordBatch.from_arrays(
-                [*(table[n].combine_chunks().take(pa.array(one)) for n in ("doc_id", "file", "place")),
-                 pa.array(at - left[pairs]), pa.array(at + right[pairs]),
-                 table["doc_id"].combine_chunks().take(pa.array(other))],
+                [*(table[n].combine_chunks().take(pa.array(one[long]))
+                   for n in ("doc_id", "file", "place")),
+                 pa.array((at - left)[long]), pa.array((at + right)[long]),
+                 table["doc_id"].combine_chunks().take(pa.array(other[long]))],
                 names=[c.split()[0] for c in MATCHES.split(", ")])
+        # The last streak and the suffix before it meet the next batch.
+        carried = table.slice(max(edges[-2] - 1, 0)).combine_chunks().to_batches()[0]
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:

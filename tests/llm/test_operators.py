@@ -227,6 +227,18 @@ def test_repeated_passages(spark, docs, no_docs):
     assert repeats.repeated_passages(no_docs).count() == 0
 
 
+def test_repeated_passages_that_a_document_holds_several_times(spark):
+    shared, alone = prose(5, 70), prose(6, 70)
+    texts = [" ".join([prose(11, 40), *shared.split()[20:50], prose(12, 45), shared, prose(13, 60),
+                       shared, prose(14, 30)]),
+             f"{prose(15, 33)} {shared} {prose(16, 20)}",
+             f"{alone} {prose(17, 40)} {alone}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = sorted((r.doc_id, r.first_word // 5 * 5, r.also_in)
+                   for r in repeats.repeated_passages(rows).collect())
+    assert found == [(0, 115, 1), (0, 245, 1), (1, 30, 0)]
+
+
 def test_toxicity_learns_from_positives_and_unlabelled_text(spark, docs, no_docs):
     # "grubble" and "snarkle" stand for insults; both are made up.
     rows = [(i, prose(i, 80) + (" grubble snarkle" if i % 8 == 0 else "")) for i in range(1200)]
