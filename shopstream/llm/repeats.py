@@ -7,6 +7,11 @@ the suffixes that share the most words are neighbours. Each is compared with
 the nearest ones from other documents, the match is extended right and left from the retained places, and
 matches that are long enough in total are merged into passages.
 
+The nearest suffix shares the most words to the right, but another one may share
+more in total. So every window of LEAST_WORDS words that no match covers is also
+looked up by a hash among the windows of all rows. Each window belongs to one
+retained place, the same wherever the window occurs.
+
 Suffixes that share no start with any other are dropped before the sort. The
 sort spreads equal suffixes over tasks, and each is compared with its
 neighbours only, so a passage in a third of all documents costs no more than
@@ -47,21 +52,25 @@ def _joint_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return found
 
 
-def retained_suffixes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def retained_suffixes(text: str) -> tuple[np.ndarray, ...]:
     """Places (word numbers) of the retained suffixes of START_WORDS words or
-    more, the hashes of their starts, and one byte for each word of the text
-    (from 1)."""
+    more, the hashes of their starts, the first and the last window of
+    LEAST_WORDS words that belongs to each, and one byte for each word of the
+    text (from 1)."""
     found = text.encode().split()
     words = np.fromiter(map(zlib.crc32, found), np.uint64, len(found))
     marks = (words % np.uint64(255) + np.uint64(1)).astype(np.uint8)
     starts = _joint_hashes(words, START_WORDS)
     choosing = _joint_hashes(words, CHOOSING_WORDS)
     if len(choosing) < SPACING:
-        return np.zeros(0, np.int64), starts[:0], marks
+        none = np.zeros(0, np.int64)
+        return none, starts[:0], none, none, marks
     around = np.lib.stride_tricks.sliding_window_view(choosing, SPACING)
-    places = np.unique(np.arange(len(around)) + around.argmin(1))
-    places = places[places < len(starts)]
-    return places, starts[places], marks
+    places, first, windows = np.unique(np.arange(len(around)) + around.argmin(1),
+                                       return_index=True, return_counts=True)
+    whole = places < len(starts)
+    places, first, windows = places[whole], first[whole], windows[whole]
+    return places, starts[places], first, first + windows - 1, marks
 
 
 def _context(marks: np.ndarray, places: np.ndarray, first: int, step: int) -> np.ndarray:
@@ -81,11 +90,12 @@ def _binary(rows: np.ndarray) -> pa.Array:
 def suffixes(docs: DataFrame, with_context: bool) -> DataFrame:
     """The retained suffixes of ``docs`` (doc_id, text and row key ``_key``):
     ``start``, the hash of their first words, once for each row; with context all
-    of them, with the row, the word number ``at``, and what follows and precedes."""
+    of them, with the row, the word number ``at``, the ``most`` and the ``least``
+    words before it in the windows that belong to it, and what follows and precedes."""
     def retained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text in enumerate(batch.column("text")):
-                places, hashes, marks = retained_suffixes(text.as_py() or "")
+                places, hashes, first, last, marks = retained_suffixes(text.as_py() or "")
                 if not len(places):
                     continue
                 if not with_context:
@@ -95,17 +105,56 @@ def suffixes(docs: DataFrame, with_context: bool) -> DataFrame:
                     for name in ("doc_id", "file", "place"):
                         columns[name] = pa.repeat(batch.column(name)[i], len(places))
                     columns["at"] = pa.array(places)
+                    columns["most"] = pa.array((places - first).astype(np.int32))
+                    columns["least"] = pa.array((places - last).astype(np.int32))
                     columns["after"] = _binary(_context(marks, places, START_WORDS, 1))
                     columns["before"] = _binary(_context(marks, places, -1, -1))
                 yield pa.RecordBatch.from_pydict(columns)
 
     schema = "start bigint" + (", doc_id bigint, file bigint, place bigint, at bigint, "
-                               "after binary, before binary" if with_context else "")
+                               "most int, least int, after binary, before binary" if with_context else "")
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "_key.file", "_key.place",
                        F.col("text").cast("string").alias("text")).mapInArrow(retained, schema)
 
 
-MATCHES = "doc_id bigint, file bigint, place bigint, first_word bigint, end_word bigint, other bigint"
+MATCHES = ("doc_id bigint, file bigint, place bigint, first_word bigint, end_word bigint, "
+           "other bigint, window bigint")
+
+
+def _marks(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    return np.frombuffer(b"".join(table[name].to_pylist()), np.uint8).reshape(-1, SPACING - 1)
+
+
+def _windows(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """For each suffix the hashes of the windows that start 0 to SPACING - 1
+    words before it, and which of these belong to it and are whole."""
+    def hashes(marks: np.ndarray) -> np.ndarray:
+        found = np.ones((len(marks), SPACING), np.uint64)
+        for i in range(1, SPACING):
+            found[:, i] = (found[:, i - 1] ^ marks[:, i - 1]) * MULTIPLIER
+            found[:, i] ^= found[:, i] >> np.uint64(29)
+        return found
+
+    after, before = _marks(table, "after"), _marks(table, "before")
+    start = table["start"].to_numpy().view(np.uint64)[:, None]
+    found = (start ^ hashes(before)) * MULTIPLIER
+    found = ((found ^ found >> np.uint64(31)) + hashes(after)[:, ::-1]) * MULTIPLIER
+    found ^= found >> np.uint64(29)
+    ahead = np.arange(SPACING)
+    whole = np.concatenate([after[:, ::-1] > 0, np.ones((len(after), 1), bool)], axis=1)
+    own = (ahead >= table["least"].to_numpy()[:, None]) & (ahead <= table["most"].to_numpy()[:, None])
+    return found.view(np.int64), own & whole
+
+
+def windows_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows that belong to suffixes, each with its row."""
+    for batch in batches:
+        if len(batch):
+            found, own = _windows(batch)
+            which = pa.array(np.nonzero(own)[0])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found[own]), batch["row"].take(which), batch["doc_id"].take(which)],
+                names=["window", "row", "doc_id"])
 
 
 def _shared(marks: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -116,14 +165,25 @@ def _shared(marks: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray
 
 def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Matches of at least LEAST_WORDS between each suffix and its nearest
-    neighbours from other rows, in either direction, in suffixes sorted by ``rank``."""
+    neighbours from other rows, in either direction, in suffixes sorted by
+    ``rank``; also the windows that these do not cover, with their hash."""
     carried = None
     for batch in batches:
         table = pa.Table.from_batches([batch] if carried is None else [carried, batch])
         table = table.combine_chunks()
         number = {n: table[n].to_numpy() for n in ("start", "file", "place", "at")}
-        after, before = (np.frombuffer(b"".join(table[n].to_pylist()), np.uint8).reshape(
-            -1, SPACING - 1) for n in ("after", "before"))
+        after, before = _marks(table, "after"), _marks(table, "before")
+        windows, unmatched = _windows(table)
+        names = [c.split()[0] for c in MATCHES.split(", ")]
+        ahead = np.arange(SPACING)
+
+        def rows(which: np.ndarray, first: np.ndarray, end: np.ndarray, other: pa.Array,
+                 window: pa.Array, table: pa.Table = table,
+                 names: list[str] = names) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [*(table[n].combine_chunks().take(pa.array(which)) for n in names[:3]),
+                 pa.array(first), pa.array(end), other, window], names=names)
+
         # Suffixes of one row in a row have the same neighbours: those around them all.
         new = np.ones(len(table) + 1, bool)
         new[1:-1] = (np.diff(number["file"]) != 0) | (np.diff(number["place"]) != 0)
@@ -135,15 +195,18 @@ def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             other = neighbour[one]
             right, left = START_WORDS + _shared(after, one, other), _shared(before, one, other)
             long = left + right >= LEAST_WORDS
+            one, other, left, right = one[long], other[long], left[long], right[long]
             at = number["at"][one]
-            yield pa.RecordBatch.from_arrays(
-                [*(table[n].combine_chunks().take(pa.array(one[long]))
-                   for n in ("doc_id", "file", "place")),
-                 pa.array((at - left)[long]), pa.array((at + right)[long]),
-                 table["doc_id"].combine_chunks().take(pa.array(other[long]))],
-                names=[c.split()[0] for c in MATCHES.split(", ")])
-        # The last streak and the suffix before it meet the next batch.
-        carried = table.slice(max(edges[-2] - 1, 0)).combine_chunks().to_batches()[0]
+            unmatched[one] &= (ahead > left[:, None]) | (LEAST_WORDS - ahead > right[:, None])
+            yield rows(one, at - left, at + right, table["doc_id"].combine_chunks().take(
+                pa.array(other)), pa.nulls(len(one), pa.int64()))
+        which, before_it = np.nonzero(unmatched)
+        first = number["at"][which] - before_it
+        yield rows(which, first, first + LEAST_WORDS, pa.nulls(len(which), pa.int64()),
+                   pa.array(windows[unmatched]))
+        # The next batch starts with the last suffix and the nearest one from another row.
+        carried = table.take(pa.array(sorted({max(edges[-2] - 1, 0), len(table) - 1})))
+        carried = carried.combine_chunks().to_batches()[0]
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -161,8 +224,20 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     run = F.floor((F.col("rank") - 1) / COMPARED_AT_ONCE)
     runs = F.when((F.col("rank") - 1) % COMPARED_AT_ONCE == 0, F.array(run - 1, run)).otherwise(
         F.array(run))
-    matches = (ranked.withColumn("run", F.explode(runs)).repartition("run")
-               .sortWithinPartitions("run", "rank").drop("run").mapInArrow(compared, MATCHES))
+    found = staged(ranked.withColumn("run", F.explode(runs)).repartition("run")
+                   .sortWithinPartitions("run", "rank").drop("run").mapInArrow(compared, MATCHES),
+                   "matches")
+    number = F.xxhash64("file", "place")
+    windows = staged(
+        repeated.withColumn("row", number).mapInArrow(
+            windows_of_rows, "window bigint, row bigint, doc_id bigint")
+        .groupBy("window").agg(F.min("row").alias("low"), F.max("row").alias("high"),
+                               F.min_by("doc_id", "row").alias("low_id"),
+                               F.max_by("doc_id", "row").alias("high_id"))
+        .filter("low < high"), "windows")
+    looked_up = found.filter("window is not null").join(windows, "window").withColumn(
+        "other", F.when(F.col("low") == number, F.col("high_id")).otherwise(F.col("low_id")))
+    matches = found.filter("window is null").union(looked_up.select(found.columns)).drop("window")
     row = Window.partitionBy("file", "place").orderBy("first_word", "end_word")
     reached = F.max("end_word").over(row.rowsBetween(Window.unboundedPreceding, -1))
     return (matches.withColumn("_new", (F.col("first_word") > F.coalesce(reached, F.lit(-1)))

@@ -239,6 +239,20 @@ def test_repeated_passages_that_a_document_holds_several_times(spark):
     assert found == [(0, 115, 1), (0, 245, 1), (1, 30, 0)]
 
 
+def test_repeated_passages_around_a_line_that_many_documents_hold(spark):
+    line = prose(7, 40)
+    texts = [f"{prose(1000 + i, 45)} {line} {prose(3000 + i, 45)}" for i in range(600)]
+    for i in range(20):  # each pair shares 55 words: 15 more before or after the line
+        more = prose(6000 + i, 15)
+        for n in (7000 + i, 8000 + i):
+            middle = f"{more} {line}" if i % 2 else f"{line} {more}"
+            texts.append(f"{prose(n, 45)} {middle} {prose(n + 2000, 45)}")
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r for r in repeats.repeated_passages(rows).collect()}
+    assert sorted(found) == list(range(600, 640))
+    assert all(r.words >= 55 and r.also_in == 600 + (r.doc_id - 600 ^ 1) for r in found.values())
+
+
 def test_toxicity_learns_from_positives_and_unlabelled_text(spark, docs, no_docs):
     # "grubble" and "snarkle" stand for insults; both are made up.
     rows = [(i, prose(i, 80) + (" grubble snarkle" if i % 8 == 0 else "")) for i in range(1200)]
