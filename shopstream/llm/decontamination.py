@@ -6,6 +6,7 @@ The hashes of all windows of a document meet those of the benchmark items, and
 around each hit the item is laid over the document and compared word by word.
 With these two masks every copy of an item of 8 to 60 words, with up to a
 fifth of the words replaced, has at least one hit wherever the replacements are.
+An item quoted in part, or with a word inserted, is known by a shorter stretch.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from shopstream.session import staged
 
 MASKS = ["1111", "10111"]
 LEAST_OVERLAP = 0.8
+STRETCH_WORDS = 10  # so much of an item is enough, if LEAST_OVERLAP of it is equal
 SEEDS_AT_ONCE = 500_000  # a larger benchmark is broadcast in blocks of about so many seeds
 SPACE = " \t\n\x0b\f\r"
 
@@ -48,8 +50,8 @@ def passages(docs: DataFrame, benchmark: DataFrame,
              least_overlap: float = LEAST_OVERLAP) -> DataFrame:
     """Where documents hold benchmark items: doc_id, item_id, ``start`` (the
     item's first word in the document, counted from 0), ``item_words`` and
-    ``equal_words``, for an overlap of at least ``least_overlap``; also the
-    document's ``file`` and ``place``, from the row key ``_key``.
+    ``equal_words``, where at least ``least_overlap`` of the item or of any
+    STRETCH_WORDS words in a row of it are equal; also the document's ``file`` and ``place``, from the row key ``_key``.
 
     Null and empty texts match nothing, nor do items of under four words. Each
     of several items with one id or one text is reported.
@@ -62,16 +64,16 @@ def passages(docs: DataFrame, benchmark: DataFrame,
     blocks = max(1, -(-seeds.count() // SEEDS_AT_ONCE))
     windows = with_seeds(docs.select("doc_id", "_key", words_of(F.col("text")).alias("words")))
     found = reduce(DataFrame.union, [
-        _verified(windows, *(t.filter(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block)
+        _verified(windows, least_overlap, *(t.filter(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block)
                              for t in (seeds, items))) for block in range(blocks)])
-    return (found.filter(F.col("equal_words") >= least_overlap * F.col("item_words"))
-            .groupBy("doc_id", "_key.file", "_key.place", "item", "item_id", "start")
+    return (found.groupBy("doc_id", "_key.file", "_key.place", "item", "item_id", "start")
             .agg(F.first("item_words").alias("item_words"),
                  F.first("equal_words").alias("equal_words")).drop("item"))
 
 
-def _verified(windows: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """The item laid over the document at each hit of a seed."""
+def _verified(windows: DataFrame, least_overlap: float, seeds: DataFrame,
+              items: DataFrame) -> DataFrame:
+    """The item laid over the document at each hit of a seed, where enough is equal."""
     hits = (windows.join(F.broadcast(seeds), "seed")
             .join(F.broadcast(items.withColumnRenamed("words", "item_text")), "item")
             .withColumn("start", F.col("at") - F.col("item_at")))
@@ -79,8 +81,18 @@ def _verified(windows: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFra
     length = F.size("item_text")
     pairs = F.zip_with(F.slice("words", F.col("start") + ahead + 1, length - ahead),
                        F.slice("item_text", ahead + 1, length), lambda a, b: a == b)
-    return hits.select("doc_id", "_key", "item", "item_id", "start", length.alias("item_words"),
-                       F.size(F.filter(pairs, lambda same: same)).alias("equal_words"))
+    laid = hits.select("doc_id", "_key", "item", "item_id", "start", length.alias("item_words"),
+                       pairs.alias("pairs")).withColumn("equal_words", _equal(F.col("pairs")))
+    enough = least_overlap * STRETCH_WORDS
+    places = F.sequence(F.lit(1), F.greatest(F.size("pairs") - STRETCH_WORDS + 1, F.lit(1)))
+    stretch = F.exists(places, lambda at: _equal(
+        F.slice("pairs", at, F.lit(STRETCH_WORDS))) >= enough)
+    return laid.filter((F.col("equal_words") >= least_overlap * F.col("item_words"))
+                       | ((F.col("equal_words") >= enough) & stretch)).drop("pairs")
+
+
+def _equal(pairs: Column) -> Column:
+    return F.size(F.filter(pairs, lambda same: same))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -213,6 +213,21 @@ def test_benchmark_items_with_replaced_words(spark, docs, no_docs):
         "doc_id as item_id", "text")).count() == docs.count()
 
 
+def test_benchmark_items_quoted_in_part_or_with_a_word_inserted(spark):
+    items = [prose(1000 + i, 20 + i) for i in range(20)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    rows = []
+    for i, text in enumerate(items):
+        words = text.split(" ")
+        half = len(words) // 2
+        part = words[:len(words) * 3 // 4] if i % 2 else [*words[:half], "inserted", *words[half:]]
+        rows.append((i, f"{prose(i, 15)} {' '.join(part)} {prose(i + 60, 15)}"))
+    rows.append((99, f"{prose(99, 15)} {' '.join(items[0].split(' ')[:6])} {prose(98, 15)}"))
+    rows = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = decontamination.without_benchmark(rows, benchmark).collect()
+    assert [r.doc_id for r in kept] == [99]
+
+
 def test_repeated_passages(spark, docs, no_docs):
     shared = prose(5, 70)
     rows = spark.createDataFrame(
