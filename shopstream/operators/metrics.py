@@ -13,7 +13,7 @@ import datetime as dt
 import json
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
@@ -124,8 +124,9 @@ def _filled(template: str, captures: list[Column]) -> Column:
 
 
 def _group_count(pattern: str) -> int:
-    """Capturing groups of a Java pattern."""
-    return re.compile(re.sub(r"\(\?<(?![=!])", "(?P<", pattern)).groups
+    """Capturing groups of a pattern, as Java counts them when it matches."""
+    java = SparkSession.active().sparkContext._jvm.java.util.regex.Pattern
+    return java.compile(pattern).matcher("").groupCount()
 
 
 def with_relabel(readings: DataFrame, rules: list[dict], matched_only: bool = False
@@ -181,18 +182,21 @@ def with_relabel(readings: DataFrame, rules: list[dict], matched_only: bool = Fa
             .drop("_text", "_rule", *[f"_c{i}" for i in range(1, groups + 1)]))
 
 
-def relabel_readings(readings: DataFrame, rules: list[dict]) -> DataFrame:
+def relabel_readings(readings: DataFrame, rules: list[dict], keep_reading: bool = False
+                     ) -> DataFrame:
     """Samples from readings by the first matching relabel rule: the metric
     name takes capture groups, is lower-cased and sanitised; labels are the
     rule's labels with captures, plus ``instance``. Unmatched readings and
     null values drop out.
 
     ``rules`` is the relabel configuration (rule_no, pattern, name, labels as
-    a JSON object).
+    a JSON object). With ``keep_reading`` samples also have ``reading``, a hash
+    of what was read, which is unique at one time.
     """
+    reading = F.xxhash64("host", "object_name", "attribute").alias("reading")
     return (with_relabel(readings.filter(F.col("value").isNotNull()), rules, matched_only=True)
             .select(F.col("scraped_at").alias("ts"), F.col("_metric").alias("metric"),
-                    F.col("_labels").alias("labels"), "value"))
+                    F.col("_labels").alias("labels"), "value", *[reading] * keep_reading))
 
 
 def intake_counts(readings: DataFrame, rules: list[dict], allow=None, deny=None) -> DataFrame:
@@ -267,7 +271,7 @@ def current_values(samples: DataFrame, metric: str, matchers: dict[str, str] | N
               .agg(F.max(F.struct("ts", "value")).alias("_l"))
               .select("series", F.col("_l.ts").alias("ts"), F.col("_l.value").alias("value")))
     return global_rank(latest, [F.col("value").desc(), F.col("series").asc()]).select(
-        "series", "ts", "value", "rank")
+        "series", "ts", "value", F.col("rank").cast("int").alias("rank"))
 
 
 def step_samples(samples: DataFrame, metrics: list[str], matchers: dict[str, str] | None,
@@ -318,9 +322,15 @@ def logical_topic_size(samples: DataFrame, env: str, start=None, end=None,
 
 
 def value_text(value: Column) -> Column:
-    """Shortest decimal text; integral values without a fraction."""
+    """Shortest decimal text; integral values without a fraction. Numbers of 1e18
+    or more and those closer to zero than 1e-12 keep their exponent."""
     integral = (value == F.floor(value)) & (F.abs(value) < 1e18)
-    return F.when(integral, value.cast("bigint").cast("string")).otherwise(value.cast("string"))
+    # A double of less than 1e7 can have more decimals, a greater one more digits before them.
+    wide = F.when(F.abs(value) < 1e7, value.cast("string").try_cast("decimal(38,30)").cast("string")
+                  ).otherwise(value.cast("string").try_cast("decimal(38,18)").cast("string"))
+    return (F.when(integral, value.cast("bigint").cast("string"))
+            .when(F.abs(value).between(1e-12, 1e18), F.regexp_replace(wide, "0+$", ""))
+            .otherwise(value.cast("string")))
 
 
 def count_values(samples: DataFrame, metric: str, matchers: dict[str, str] | None,

@@ -24,7 +24,7 @@ their meaning requires.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.text import (anchored_literal, floating_literal, like_pattern,
@@ -47,10 +47,9 @@ def _candidates(catalog: DataFrame) -> DataFrame:
             .agg(F.min(F.struct("name", "product_id", "store_id")).alias("best")))
 
 
-def answer_patterns(patterns: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For distinct LIKE ``pattern`` values (lower-case), the first matching
-    catalog product as ``hit`` struct(name, product_id, store_id); patterns
-    without a match are absent."""
+def matching_names(patterns: DataFrame, names: DataFrame) -> DataFrame:
+    """Each distinct LIKE ``pattern`` (lower-case) with the rows of ``names``
+    whose lower-case name ``lname`` it matches."""
     skip, literal, plain = anchored_literal(F.col("pattern"))
     tail, floating = floating_literal(F.col("pattern"))
     keyed = (patterns.select("pattern").distinct()
@@ -61,13 +60,11 @@ def answer_patterns(patterns: DataFrame, catalog: DataFrame) -> DataFrame:
     # are a small, bounded set.
     shapes = sorted((r[0], r[1]) for r in keyed.select("skip", "head_len").distinct().collect())
     if not shapes:
-        return keyed.select("pattern", F.lit(None).cast(
-            "struct<name:string,product_id:string,store_id:string>").alias("hit")).limit(0)
+        return keyed.select("pattern").crossJoin(names).limit(0)
     shape = F.explode(F.array(*[F.struct(F.lit(a).alias("skip"), F.lit(b).alias("head_len"))
                                 for a, b in shapes]))
-    keys = (_candidates(catalog)
-            .withColumn("_shape", shape)
-            .select("lname", "best", "_shape.skip", "_shape.head_len")
+    keys = (names.withColumn("_shape", shape)
+            .select(*names.columns, "_shape.skip", "_shape.head_len")
             .filter(F.char_length("lname") >= F.col("skip") + F.col("head_len"))
             .withColumn("head", F.expr("substring(lname, skip + 1, head_len)")))
     # Decided by the key; by one substring search after the key; or by LIKE.
@@ -76,7 +73,21 @@ def answer_patterns(patterns: DataFrame, catalog: DataFrame) -> DataFrame:
                .filter(F.when(F.col("plain"), F.lit(True))
                        .when(F.col("floating"), found_after)
                        .otherwise(F.like(F.col("lname"), F.col("pattern"), F.lit("\\")))))
-    return matches.groupBy("pattern").agg(F.min("best").alias("hit"))
+    return matches.select("pattern", *names.columns)
+
+
+def answer_patterns(patterns: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For distinct LIKE ``pattern`` values (lower-case), the first matching
+    catalog product as ``hit`` struct(name, product_id, store_id); patterns
+    without a match are absent."""
+    return matching_names(patterns, _candidates(catalog)).groupBy("pattern").agg(
+        F.min("best").alias("hit"))
+
+
+def status(hit: Column) -> Column:
+    """What became of a search with a ``term``, by its ``hit``."""
+    return (F.when(F.col("term") == "", F.lit(INVALID))
+            .when(hit.isNotNull(), F.lit(FOUND)).otherwise(F.lit(NOT_FOUND)))
 
 
 def search_products(searches: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -86,10 +97,8 @@ def search_products(searches: DataFrame, catalog: DataFrame) -> DataFrame:
     s = searches.withColumn("pattern", F.when(F.col("term") != "", like_pattern(F.col("term"))))
     answers = answer_patterns(s.filter(F.col("term") != ""), catalog)
     joined = s.join(answers, "pattern", "left")
-    status = (F.when(F.col("term") == "", F.lit(INVALID))
-              .when(F.col("hit").isNotNull(), F.lit(FOUND)).otherwise(F.lit(NOT_FOUND)))
     extra = [c for c in searches.columns if c not in ("seq", "username", "term")]
-    return joined.select("seq", "username", "term", status.alias("status"),
+    return joined.select("seq", "username", "term", status(F.col("hit")).alias("status"),
                          F.col("hit.product_id").alias("product_id"),
                          F.col("hit.store_id").alias("store_id"),
                          F.col("hit.name").alias("name"), *extra)
@@ -106,18 +115,22 @@ def find_product(catalog: DataFrame, term: str) -> DataFrame:
     return hit
 
 
-def find_events(results: DataFrame, catalog: DataFrame, keep_product_id: bool = False
-                ) -> DataFrame:
+def find_events(results: DataFrame, catalog: DataFrame, keep_product_id: bool = False,
+                version: tuple[str, ...] = ()) -> DataFrame:
     """Find events: found searches by named shoppers, carrying the matched
     product's attributes (not the term or product id, unless
-    ``keep_product_id`` asks for the id, for reports by product)."""
+    ``keep_product_id`` asks for the id, for reports by product). Where the
+    catalog holds several versions of a product, ``version`` names the column
+    that tells them apart in both tables."""
     hits = results.filter((F.col("status") == FOUND) & (F.col("username") != ""))
     extra = [c for c in results.columns
-             if c not in ("seq", "username", "term", "status", "product_id", "store_id", "name")]
-    products = catalog.select("product_id", "store_id", F.col("name").alias("product_name"),
+             if c not in ("seq", "username", "term", "status", "product_id", "store_id", "name",
+                          *version)]
+    products = catalog.select("product_id", "store_id", *version,
+                              F.col("name").alias("product_name"),
                               "brand", "category", "price_amount", "price_currency", "tags",
                               "specifications")
-    return (hits.join(products, ["product_id", "store_id"])
+    return (hits.join(products, ["product_id", "store_id", *version])
             .select("seq", "username", "product_name", "brand", "category",
                     F.struct(F.col("price_amount").cast("double").alias("amount"),
                              F.col("price_currency").alias("currency")).cast(PRICE).alias("price"),

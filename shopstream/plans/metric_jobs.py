@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators import metrics as X
 from shopstream.session import new_run_dir
+from shopstream.sources import versioned
 from shopstream.sources.tables import read_table
 
 DEFAULT_ENV = "fleet-00-a"
@@ -39,19 +40,22 @@ def relabel_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metrics_ingest_job(spark: SparkSession, tables_dir: str, output_root: str | None = None
                        ) -> DataFrame:
-    """Filter readings, relabel them and write the samples table partitioned
-    by day. Re-running replaces the days it writes (dynamic partition
-    overwrite), so the same readings never give extra copies. Counts of
-    dropped and unmatched readings are written beside it."""
+    """Filter readings, relabel them and add them to the samples table, which is
+    partitioned by day. Each sample is stored with the time and a hash of its
+    reading, and readings that the table has already are passed over: so parts
+    of a day can come one after the other, and running again adds nothing.
+    Counts of dropped and unmatched readings are written beside the table."""
     root = output_root or new_run_dir(spark, "metrics_ingest")
     readings = _readings(spark, tables_dir)
-    kept = X.filter_readings(readings)
     rules = X.collect_rules(read_table(spark, tables_dir, "relabel_rules"))
-    samples = X.relabel_readings(kept, rules)
     X.intake_counts(readings, rules).write.mode("overwrite").json(f"{root}/intake_counts")
-    (samples.withColumn("day", F.to_date("ts")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{root}/samples"))
-    return spark.read.parquet(f"{root}/samples").select("ts", "metric", "labels", "value")
+    samples = X.relabel_readings(X.filter_readings(readings), rules, keep_reading=True).withColumn(
+        "day", F.to_date("ts"))
+    stored = versioned.read_or_empty(spark, f"{root}/samples", samples.schema)
+    (samples.join(stored.select("day", "ts", "reading"), ["day", "ts", "reading"], "left_anti")
+     .select(samples.columns).write.mode("append").partitionBy("day").parquet(f"{root}/samples"))
+    return versioned.read_or_empty(spark, f"{root}/samples", samples.schema).select(
+        "ts", "metric", "labels", "value")
 
 
 def select_series(spark: SparkSession, tables_dir: str, metric: str = "kafka_log_size",

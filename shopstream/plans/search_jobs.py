@@ -157,7 +157,7 @@ def approx_top_terms(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
     counts = terms.groupBy("term").agg(F.count("*").alias("searches"))
     order = [F.col("searches").desc(), F.col("term").asc()]
     top = counts.orderBy(*order).limit(n)
-    return global_rank(top, order).select("rank", "term", "searches")
+    return global_rank(top, order).select(F.col("rank").cast("int").alias("rank"), "term", "searches")
 
 
 def search_request_job(spark: SparkSession, tables_dir: str, log_root: str | None = None,
