@@ -149,11 +149,11 @@ def stream_event_log(spark: SparkSession, tables_dir: str, root: str | None = No
     def land(batch: DataFrame, batch_id: int) -> None:
         catalog = P.parse_catalog_snapshot(read_table(spark, tables_dir, "catalog_snapshot"))
         results = S.search_products(S.prepare_searches(batch), catalog)
-        L.append_event_log(S.find_events(results, catalog), log_root, batch_id)
+        L.land_once(S.find_events(results, catalog), log_root, batch_id)
 
     _run(stream_table(spark, tables_dir, "search_log").writeStream.foreachBatch(land), "searches",
          root, trigger)
-    return L.read_event_log(spark, log_root).dropDuplicates(["seq"])
+    return L.read_event_log(spark, log_root)
 
 
 def stream_offers(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -237,21 +237,19 @@ def event_topic_landing_job(spark: SparkSession, tables_dir: str, root: str | No
                             trigger: str = "available") -> DataFrame:
     """Find events consumed from their topic and appended to the event log
     under each event's own lower-cased username, one folder per micro-batch
-    (a replay rewrites it); undecodable records go to a rejects folder."""
+    (a replay rewrites it, and a record that comes again later is passed over); undecodable records go to a rejects folder."""
     root = _root(spark, root, "event_topic_landing")
     log_root = f"{root}/event_log"
     events, rejects = T.read_event_records(stream_table(spark, tables_dir, "topic_records"),
                                            dedupe=False)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        L.append_event_log(batch.dropDuplicates(["partition", "offset"]), log_root, batch_id,
-                           keys=("partition", "offset"))
+        L.land_once(batch, log_root, batch_id, keys=("partition", "offset"))
 
     _run(rejects.writeStream.format("parquet").option("path", f"{root}/rejects"), "rejects",
          root, trigger)
     _run(events.writeStream.foreachBatch(land), "events", root, trigger)
-    return (L.read_event_log(spark, log_root, keys=("partition", "offset"))
-            .dropDuplicates(["partition", "offset"]))
+    return L.read_event_log(spark, log_root, keys=("partition", "offset"))
 
 
 def stream_rule_topic_block_list(spark: SparkSession, tables_dir: str, root: str | None = None,
