@@ -17,12 +17,14 @@ LONG_MIN = -(2**63)
 
 
 def rule_changes(rules: DataFrame) -> DataFrame:
-    """One change per ``seq`` (copies collapse), null name as '' and a null
-    (missing) flag as false, i.e. unblock."""
-    return (rules.dropDuplicates(["seq"])
-            .select("seq", "changed_at",
-                    F.coalesce("product_name", F.lit("")).alias("product_name"),
-                    F.coalesce("blocked", F.lit(False)).alias("blocked")))
+    """One change per ``seq`` (copies collapse), without nulls."""
+    return rule_columns(rules.dropDuplicates(["seq"]), "changed_at")
+
+
+def rule_columns(rules: DataFrame, *carried: str) -> DataFrame:
+    """Null name as '' and a null (missing) flag as false, i.e. unblock."""
+    return rules.select("seq", *carried, F.coalesce("product_name", F.lit("")).alias("product_name"),
+                        F.coalesce("blocked", F.lit(False)).alias("blocked"))
 
 
 def latest_rules(changes: DataFrame) -> DataFrame:

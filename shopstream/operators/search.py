@@ -37,8 +37,11 @@ FOUND, NOT_FOUND, INVALID = "found", "not_found", "invalid"
 def prepare_searches(search_log: DataFrame) -> DataFrame:
     """One search per ``seq``; null username and term as ''; the term cut to
     its byte limit. Other columns are kept."""
-    return (search_log.dropDuplicates(["seq"])
-            .withColumn("username", F.coalesce("username", F.lit("")))
+    return search_columns(search_log.dropDuplicates(["seq"]))
+
+
+def search_columns(search_log: DataFrame) -> DataFrame:
+    return (search_log.withColumn("username", F.coalesce("username", F.lit("")))
             .withColumn("term", search_term(F.col("term"))))
 
 

@@ -49,11 +49,12 @@ def publish_partitions(spark: SparkSession, df: DataFrame, root: str, version) -
      .coalesce(1).write.mode("append").parquet(f"{root}/_commits"))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet table at ``path``, or no rows if nothing was written there
+def read_or_empty(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet"
+                  ) -> DataFrame:
+    """The table at ``path``, or no rows if nothing was written there
     yet. Any other failure to read is raised."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(fmt).load(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
