@@ -65,7 +65,11 @@ class WordIds(dict):
             self[word] = self[stem] + self[marks]
 
     def encode(self, text: str) -> bytes:
-        words = text.encode().lower().split()
+        data = text.encode()
+        words = data.lower().split()
+        if b"<|" in data:  # special tokens are only those in their own case
+            words = [own if b"<|" in own else word
+                     for own, word in zip(data.split(), words, strict=True)]
         if len(self) > REMEMBERED_WORDS:
             self.clear()
         new = {word for word in words if word not in self}

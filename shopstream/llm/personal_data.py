@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shopstream.llm.rows import let, read
 
 NEARBY = 40  # code points before and after a span that are searched for context words
+CHUNK = 200  # spans that are listed together
 BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 
@@ -85,6 +86,9 @@ def found_spans(text: Column, kind: Kind) -> Column:
         matches, lambda value, i: F.struct(value.alias("value"), F.get(between, i).alias("before"),
                                            F.get(between, i + 1).alias("after"))))
 
+    def end_of(at: Column, part: Column) -> Column:
+        return at + F.length(part["before"]) + F.length(part["value"])
+
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["before"])
         end = start + F.length(part["value"])
@@ -97,8 +101,18 @@ def found_spans(text: Column, kind: Kind) -> Column:
         return F.struct(end.alias("at"), F.when(
             right, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    return F.aggregate(parts, none, step, lambda done: done["spans"])
+    def spans_of(chunk: Column, start: Column) -> Column:
+        none = F.struct(start.alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+        return F.aggregate(chunk, none, step, lambda done: done["spans"])
+
+    # Each span is added to a copy of those before it, so they are listed in chunks.
+    chunks = let(parts, lambda every: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(every) / CHUNK).cast("int")),
+        lambda i: F.slice(every, i * CHUNK + 1, F.lit(CHUNK))))
+    return let(chunks, lambda every: let(
+        F.transform(every, lambda chunk: F.aggregate(chunk, F.lit(0), end_of)),
+        lambda lengths: F.flatten(F.transform(every, lambda chunk, i: spans_of(chunk, F.aggregate(
+            F.slice(lengths, F.lit(1), i), F.lit(0), lambda at, length: at + length))))))
 
 
 def _listed(spans: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -53,6 +54,35 @@ def test_packing_plan_places_every_piece_once(counts):
     assert placed == Counter(counts) and max(filled.values()) <= 2048
 
 
+def test_words_like_special_tokens_have_the_tokenizer_s_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, ids = Tokenizer.from_file(path), packing.WordIds(path)
+    for text in ("A <|EndOfText|> b", "<|STARTOFTEXT|>", "x<|endoftext|>Y <|endoftext|>.", "<|Éa|> <| B"):
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids.encode(text) == packing.pack_ids(expected)
+
+
+def test_personal_data_equals_plain_expressions(spark):
+    """Also in a text with very many findings. All data is made up."""
+    chosen = random.Random(4)
+    bits = ["a@b.c", "x_y%z@q-r.st.u", "@", " ", " ", "1.2.3.4", "256.1.1.1", "4111 1111 1111 1111",
+            "+1 (555) 123-4567", "é", ".", "5-", "+", "word"]
+    texts = ["".join(chosen.choices(bits, k=chosen.randint(0, 25))) for _ in range(400)]
+    texts.append("é a@b.c 1.2.3.4 " * 20_000)
+
+    def spans(text):
+        found = [("email", m) for m in re.finditer(
+            r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+        found += [("ip", m) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
+                  if max(map(int, m[0].split("."))) <= 255]
+        return ",".join(f"{kind}:{m.start()}:{m.end()}" for kind, m in found)
+
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in personal_data.find_personal_data(rows).collect():
+        found = ",".join(s for s in r.spans.split(",") if s.startswith(("email", "ip")))
+        assert found == spans(texts[r.doc_id])
+
+
 def test_exact_dedup_keeps_the_longest_of_equal_texts(docs, texts, no_docs):
     groups = defaultdict(list)
     for doc_id, text in texts:
