@@ -48,6 +48,21 @@ def _raw_literal(pattern: Column) -> Column:
     return F.regexp_extract(pattern, r"(?s)^((?:[^%_\\]|\\.)*)", 1)
 
 
+def literal_runs(pattern: Column) -> Column:
+    """The stretches of literal text between a LIKE pattern's wildcards, with
+    escapes resolved."""
+    runs = F.regexp_extract_all(pattern, F.lit(r"(?s)((?:[^%_\\]|\\.)+)"), F.lit(1))
+    return F.transform(runs, lambda run: F.regexp_replace(run, r"(?s)\\(.)", "$1"))
+
+
+def stretches(text: Column, size: Column) -> Column:
+    """All stretches of ``size`` characters in ``text``, each once."""
+    last = F.char_length(text) - size + 1
+    return F.when(last > 0, F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.substr(text, i, size)))
+        ).otherwise(F.array().cast("array<string>"))
+
+
 def _after(text: Column, n: Column) -> Column:
     """``text`` without its first ``n`` characters."""
     return F.substr(text, n + 1)

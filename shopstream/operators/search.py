@@ -18,19 +18,23 @@ products. Instead:
   others run the full LIKE test, on the pairs the key admits. The
   smallest candidate per pattern is the answer, joined back to every search.
 
-Only patterns that start with '%' meet every candidate, which is the work
-their meaning requires.
+A pattern that starts with '%' meets the names that hold the rarest three
+letters of its literal text (fewer, if it has no three in a row). Only patterns
+without any literal text meet every candidate, each task keeping its least one.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.text import (anchored_literal, floating_literal, like_pattern,
-                                       search_term)
+                                       literal_runs, search_term, stretches)
 from shopstream.schemas import PRICE
 
+STRETCH = 3  # characters of a stretch by which names are looked up
 FOUND, NOT_FOUND, INVALID = "found", "not_found", "invalid"
 
 
@@ -50,20 +54,44 @@ def _candidates(catalog: DataFrame) -> DataFrame:
             .agg(F.min(F.struct("name", "product_id", "store_id")).alias("best")))
 
 
+def with_pattern(searches: DataFrame) -> DataFrame:
+    """``searches`` with the LIKE ``pattern`` of their term, null if that is
+    empty. Terms of nothing but wildcards that mean the same share a pattern, so
+    there are at most 100 of those, whatever was searched."""
+    pattern = like_pattern(F.col("term"))
+    any_name = F.concat(F.repeat(F.lit("_"), F.char_length(F.replace(pattern, F.lit("%")))), F.lit("%"))
+    return searches.withColumn("pattern", F.when(F.col("term") != "", F.when(
+        pattern.rlike("^[%_]+$"), any_name).otherwise(pattern)))
+
+
 def matching_names(patterns: DataFrame, names: DataFrame) -> DataFrame:
     """Each distinct LIKE ``pattern`` (lower-case) with the rows of ``names``
     whose lower-case name ``lname`` it matches."""
     skip, literal, plain = anchored_literal(F.col("pattern"))
     tail, floating = floating_literal(F.col("pattern"))
+    longest = F.array_max(F.transform(literal_runs(F.col("pattern")), F.char_length))
     keyed = (patterns.select("pattern").distinct()
              .select("pattern", skip.alias("skip"), literal.alias("head"), plain.alias("plain"),
-                     tail.alias("tail"), floating.alias("floating"))
+                     tail.alias("tail"), floating.alias("floating"),
+                     F.when(longest > 0, F.least(longest, F.lit(STRETCH))).alias("stretch"))
              .withColumn("head_len", F.char_length("head")))
+    anywhere = (F.col("head_len") == 0) & F.col("stretch").isNotNull()
     # Cut terms are at most 100 bytes, so skip + head_len <= 100: the shapes
     # are a small, bounded set.
-    shapes = sorted((r[0], r[1]) for r in keyed.select("skip", "head_len").distinct().collect())
-    if not shapes:
+    shapes = sorted((r[0], r[1], r[2] or 0) for r in keyed.select(
+        "skip", "head_len", F.when(anywhere, F.col("stretch"))).distinct().collect())
+    found = [_found_at_head(keyed.filter(~anywhere), names, heads)] if (
+        heads := [shape[:2] for shape in shapes if not shape[2]]) else []
+    if stretch_sizes := sorted({shape[2] for shape in shapes} - {0}):
+        loose = names_with_rarest_stretch(keyed.filter(anywhere), names, stretch_sizes)
+        found.append(loose.filter(F.like(F.col("lname"), F.col("pattern"), F.lit("\\"))))
+    if not found:
         return keyed.select("pattern").crossJoin(names).limit(0)
+    return reduce(DataFrame.union, found)
+
+
+def _found_at_head(keyed: DataFrame, names: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
+    """Patterns whose literal text starts at a fixed place, joined by that text."""
     shape = F.explode(F.array(*[F.struct(F.lit(a).alias("skip"), F.lit(b).alias("head_len"))
                                 for a, b in shapes]))
     keys = (names.withColumn("_shape", shape)
@@ -79,6 +107,23 @@ def matching_names(patterns: DataFrame, names: DataFrame) -> DataFrame:
     return matches.select("pattern", *names.columns)
 
 
+def names_with_rarest_stretch(keyed: DataFrame, names: DataFrame, sizes: list[int]) -> DataFrame:
+    """What patterns without a fixed start could match, by an inverted index of
+    the short stretches of text that names hold: each ``pattern`` (with the size of
+    its ``stretch``) meets the names with the rarest stretch of its literal text."""
+    pieces = F.flatten(F.transform(literal_runs(F.col("pattern")),
+                                   lambda run: stretches(run, F.col("stretch"))))
+    asked = keyed.select("pattern", F.explode(F.array_distinct(pieces)).alias("piece"))
+    every = F.flatten(F.array(*(stretches(F.col("lname"), F.lit(size)) for size in sizes)))
+    held = names.select("*", F.explode(every).alias("piece")).join(
+        asked.select("piece").distinct(), "piece")
+    times = held.groupBy("piece").agg(F.count("*").alias("names"))
+    rarest = (asked.join(times, "piece", "left").groupBy("pattern")
+              .agg(F.min(F.struct(F.coalesce("names", F.lit(0)), "piece")).alias("_rarest"))
+              .select("pattern", "_rarest.piece"))
+    return held.join(rarest, "piece").select("pattern", *names.columns)
+
+
 def answer_patterns(patterns: DataFrame, catalog: DataFrame) -> DataFrame:
     """For distinct LIKE ``pattern`` values (lower-case), the first matching
     catalog product as ``hit`` struct(name, product_id, store_id); patterns
@@ -97,7 +142,7 @@ def search_products(searches: DataFrame, catalog: DataFrame) -> DataFrame:
     """Answer each prepared search: status 'found' with the hit's product_id,
     store_id and name, 'not_found', or 'invalid' for an empty term. Other
     search columns (``searched_at``...) are carried through."""
-    s = searches.withColumn("pattern", F.when(F.col("term") != "", like_pattern(F.col("term"))))
+    s = with_pattern(searches)
     answers = answer_patterns(s.filter(F.col("term") != ""), catalog)
     joined = s.join(answers, "pattern", "left")
     extra = [c for c in searches.columns if c not in ("seq", "username", "term")]
