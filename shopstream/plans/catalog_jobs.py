@@ -12,8 +12,9 @@ from shopstream.operators import products as P
 from shopstream.operators.freshness import commit_lags, lags_per_store
 from shopstream.plans.inputs import (accepted_rows, allowed_records, catalog, changes,
                                      feed_records)
+from shopstream.schemas import CATALOG
 from shopstream.session import new_run_dir
-from shopstream.sources import versioned
+from shopstream.sources import bucketed, versioned
 from shopstream.sources.tables import read_table
 
 
@@ -67,12 +68,26 @@ def latest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.latest_products(accepted_rows(spark, tables_dir))
 
 
-def upsert_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored catalog merged with every valid feed record (no moderation),
-    written as a new catalog version."""
+def merge_into_catalog(spark: SparkSession, tables_dir: str, rows: DataFrame, root: str
+                       ) -> DataFrame:
+    """Merge catalog-shaped ``rows`` into the catalog kept at ``root`` and return
+    it. Where none is kept yet, it starts from the stored catalog in ``tables_dir``;
+    from then on a merge writes only the buckets that it changes."""
+    rows = rows.select(*CATALOG.names)
+    if bucketed.latest_version(spark, root) is None:
+        bucketed.create(C.upsert_catalog(catalog(spark, tables_dir), rows), root, C.KEY)
+    else:
+        bucketed.merge(rows, root, C.KEY)
+    return bucketed.read(spark, root, CATALOG)
+
+
+def upsert_catalog(spark: SparkSession, tables_dir: str, output_root: str | None = None
+                   ) -> DataFrame:
+    """The stored catalog merged with every valid feed record (no moderation).
+    With the same ``output_root`` again, the feed is merged into the catalog there."""
     changes_ = P.catalog_rows(P.valid_products(feed_records(spark, tables_dir)))
-    merged = C.upsert_catalog(catalog(spark, tables_dir), changes_)
-    return versioned.publish(spark, merged, new_run_dir(spark, "upsert_catalog"), 1)
+    return merge_into_catalog(spark, tables_dir, changes_,
+                              output_root or new_run_dir(spark, "upsert_catalog"))
 
 
 def refreshed_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,9 +98,10 @@ def refreshed_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalog_refresh_job(spark: SparkSession, tables_dir: str,
                         output_root: str | None = None) -> DataFrame:
     """The product path: moderate the feed by rules in force on arrival, set
-    aside invalid records with their reasons, merge the rest into the stored
-    catalog and write the result as a new catalog version (readers of the old
-    version are never disturbed; a re-run writes the same table again)."""
+    aside invalid records with their reasons, and merge the rest into the stored
+    catalog as a new version (readers of the old version are never disturbed; a
+    re-run changes nothing). With the same ``output_root`` again, the feed is merged
+    into the catalog there, and only what it changes is written."""
     root = output_root or new_run_dir(spark, "catalog_refresh")
     allowed = M.block_products_asof(feed_records(spark, tables_dir), changes(spark, tables_dir))
     # One pass stages every moderated record with its verdict; the invalid
@@ -94,8 +110,7 @@ def catalog_refresh_job(spark: SparkSession, tables_dir: str,
     versioned.write_once(P.check_products(allowed), staged)
     checked = spark.read.parquet(staged)
     rows = P.catalog_rows(checked.filter("valid").drop("valid", "reasons"))
-    merged = C.upsert_catalog(catalog(spark, tables_dir), rows)
-    return versioned.publish_next(spark, merged, f"{root}/catalog")
+    return merge_into_catalog(spark, tables_dir, rows, f"{root}/catalog")
 
 
 def quarantine(spark: SparkSession, refresh_root: str) -> DataFrame:
@@ -202,32 +217,30 @@ def stage_batches(spark: SparkSession, rows: DataFrame, root: str, batch: F.Colu
 
 
 def compact_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Fold every committed batch into the newest base, writing the result
-    as the next base version beside the old one (readers of the old base are
-    untouched). Folding keeps the highest seq per key, so folding a batch
-    again changes nothing."""
-    base_version = versioned.latest_version(spark, f"{root}/base")
-    base = versioned.read_version(spark, f"{root}/base", base_version)
-    batch_ids = [r[0] for r in versioned.committed(spark, f"{root}/batches").collect()]
-    merged = base
-    if batch_ids:
-        batches = spark.read.parquet(*[versioned.version_path(f"{root}/batches", b)
-                                       for b in sorted(batch_ids)])
-        merged = C.upsert_catalog(base, batches)
-    return versioned.publish(spark, merged, f"{root}/base", base_version + 1)
+    """Fold the batches committed since the last fold into the base catalog and
+    return it. Version ``n`` of the base holds every batch below ``n``, so batch ids
+    must rise. Only the buckets that a batch changes are written, and readers of
+    the old base are untouched."""
+    base = f"{root}/base"
+    folded = bucketed.latest_version(spark, base)
+    new = sorted(r.version for r in versioned.committed(spark, f"{root}/batches")
+                 .filter(F.col("version") >= folded).collect())
+    if new:
+        batches = spark.read.parquet(*[versioned.version_path(f"{root}/batches", b) for b in new])
+        bucketed.merge(batches.select(*CATALOG.names), base, C.KEY, version=new[-1] + 1)
+    return bucketed.read(spark, base, CATALOG)
 
 
 def catalog_compaction(spark: SparkSession, tables_dir: str, batches: int = 4,
                        root: str | None = None) -> DataFrame:
-    """Periodic compaction: the stored catalog is base version 0, the feed's
-    accepted records are staged as batches (split by seq), and one fold
-    writes base version 1."""
+    """Periodic compaction: the stored catalog is the first base, the feed's
+    accepted records are staged as batches (split by seq), and one fold merges
+    them into the next base."""
     root = root or new_run_dir(spark, "catalog_compaction")
-    versioned.publish(spark, catalog(spark, tables_dir), f"{root}/base", 0)
+    bucketed.create(C.latest_products(catalog(spark, tables_dir)), f"{root}/base", C.KEY)
     stage_batches(spark, accepted_rows(spark, tables_dir), root,
                   F.pmod(F.col("seq"), F.lit(batches)))
-    from shopstream.schemas import CATALOG_FIELDS
-    return compact_catalog(spark, root).select(*CATALOG_FIELDS, "seq")
+    return compact_catalog(spark, root)
 
 
 def product_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

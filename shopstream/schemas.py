@@ -97,6 +97,10 @@ CATALOG_FIELDS = ["product_id", "store_id", "name", "sku", "brand", "category",
                   "price_amount", "price_currency", "available_stock", "tags", "images",
                   "specifications"]
 
+# The catalog that the jobs keep: those columns, parsed, and the seq of the row's version.
+CATALOG = _struct(*((f.name, {"tags": TAGS, "images": IMAGES, "specifications": SPECIFICATIONS}
+                     .get(f.name, f.dataType)) for f in CATALOG_SNAPSHOT))
+
 # The eight fields of a find event as landed in the event log.
 EVENT_FIELDS = ["username", "product_name", "brand", "category", "price", "tags",
                 "specifications", "store_id"]

@@ -20,7 +20,7 @@ from shopstream.schemas import CATALOG_FIELDS, IMAGES, PRICE, PRODUCT_FIELDS, SP
 from shopstream.session import new_run_dir, work_dir
 from shopstream.sources import event_log as L
 from shopstream.sources import topics as T
-from shopstream.sources import versioned
+from shopstream.sources import bucketed, versioned
 from shopstream.sources.tables import read_table, stream_table
 from shopstream.streaming import gate as G
 
@@ -114,13 +114,14 @@ def stream_catalog(spark: SparkSession, tables_dir: str, root: str | None = None
     Each micro-batch writes its accepted rows as one committed batch (and
     its invalid records, with reasons, to quarantine) before the stream
     commits its progress; a replayed batch rewrites the same folders. A fold
-    writes the next base catalog beside the old one; it runs at the end of a
-    scheduled run (and can run on its own schedule for a continuous one).
+    merges the batches since the last one into the base catalog, writing only the
+    buckets that they change; it runs at the end of a scheduled run (and can run
+    on its own schedule for a continuous one).
     """
     root = _root(spark, root, "stream_catalog")
-    if versioned.latest_version(spark, f"{root}/base") is None:
+    if bucketed.latest_version(spark, f"{root}/base") is None:
         base = P.parse_catalog_snapshot(read_table(spark, tables_dir, "catalog_snapshot"))
-        versioned.publish(spark, base, f"{root}/base", 0)
+        bucketed.create(C.latest_products(base), f"{root}/base", C.KEY)
 
     def stage(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -134,7 +135,7 @@ def stream_catalog(spark: SparkSession, tables_dir: str, root: str | None = None
 
     _run(tagged_feed(spark, tables_dir).writeStream.foreachBatch(stage), "catalog", root,
          trigger)
-    return compact_catalog(spark, root).select(*CATALOG_FIELDS, "seq")
+    return compact_catalog(spark, root)
 
 
 # ---- search and offers -----------------------------------------------------
