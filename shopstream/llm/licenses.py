@@ -1,10 +1,15 @@
 """License notices and license texts in documents, found with SQL expressions only.
 
-Short notices ("under the MIT License") are looked up whole, by a hash of all
-their words. License texts and file headers are compared by shingles: each
-shingle of a document is looked up among those of all texts, and the matches
-are counted in overlapping windows sized to the text, so that every occurrence
-lies whole in one of them. Both are exact; no candidate is left out beforehand.
+Documents are read in short overlapping windows. MinHash values of a window look up
+the wordings that may stand there, and an exact comparison decides.
+
+Notices ("under the MIT License") have windows of their own length and must be there
+word for word. License texts and file headers have windows of WINDOW shingles, in
+documents every STEP words, in the texts at every word. At least one such window lies
+whole in any occurrence that counts and is met for sure, unless changed words
+are spread so that none is left; then a window with seven of nine shingles in common is still
+met with a probability of 1 - (2/9)**4 = 0.998. Then the shingles of the text that are
+there are counted in spans sized to the text, so that every occurrence lies whole in one of them.
 
 Licenses quote and resemble each other. Where several claim the same words, the
 one that explains the most of them has them, so the three-clause BSD text is not
@@ -23,11 +28,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.llm.rows import let, read, with_row_key
+from shopstream.session import staged
 
 SHINGLE_WORDS = 5
 LEAST_CONTAINMENT = 0.8
 # Wordings of up to so many words must be there whole.
 NOTICE_WORDS = 20
+WINDOW = 8
+STEP = 4
+# Each mask orders hashes anew; the first one in that order is the MinHash value.
+MASKS = [(i * 0x9E3779B97F4A7C15) % 2**64 - 2**63 for i in range(1, 5)]
 TEXTS = Path(__file__).parent / "license_texts"  # <SPDX identifier>[.<variant>].txt
 # A usual notice of each license, by SPDX identifier.
 TEMPLATES = {
@@ -144,45 +154,84 @@ def shingle_at(words: Column, i: Column) -> Column:
     return F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE_WORDS)))
 
 
+def min_hash(hashes: Column, mask: int) -> Column:
+    return F.array_min(F.transform(hashes, lambda value: value.bitwiseXOR(F.lit(mask))))
+
+
+def text_bands(shingles: Column, i: Column) -> Column:
+    """The keys of the window that starts at shingle ``i``: one MinHash value each."""
+    return let(F.slice(shingles, i + 1, F.lit(WINDOW)), lambda window: F.array(*(
+        F.xxhash64(F.lit(band), min_hash(window, mask)) for band, mask in enumerate(MASKS))))
+
+
+def notice_band(words: Column) -> Column:
+    """The key of a window as long as a notice: all MinHash values of its words
+    together, since a notice must be there whole."""
+    return let(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: F.xxhash64(
+        F.size(hashes), *(min_hash(hashes, mask) for mask in MASKS)))
+
+
+def shingles_of(words: Column) -> Column:
+    return F.transform(words, lambda _, i: shingle_at(words, i))
+
+
 def wording_table(spark: SparkSession, known: list[tuple[str, list[str]]]) -> DataFrame:
-    """One row for each hash of a wording: ``wording`` (its number), license,
-    ``notice`` (the number of words, for those looked up whole), ``hash``, the
-    number of ``hashes``, and ``reach``: the least power of two that is no
-    smaller than that. Windows have twice as many words."""
+    """One row for each wording: its number ``wording``, license, ``notice`` (the
+    number of words, for those that must be there whole), ``exact`` (the hash of such a
+    one), ``all`` (the hashes of the shingles of the others), ``hashes``, the number
+    of these, ``reach``, the least power of two that is no smaller (spans have
+    twice as many words), and ``bands``, the keys of its windows."""
     rows = F.from_json(F.lit(json.dumps([
         {"wording": i, "license": license, "words": words}
         for i, (license, words) in enumerate(known)])),
         "array<struct<wording: int, license: string, words: array<string>>>")
-    length = F.size("words")
-    hashes = F.when(length <= NOTICE_WORDS, F.array(F.xxhash64("words", length))).otherwise(
-        F.array_distinct(F.transform(F.sequence(F.lit(0), length - SHINGLE_WORDS),
-                                     lambda i: shingle_at(F.col("words"), i))))
-    return (spark.range(1).select(F.inline(rows)).select(
-        "wording", "license", F.when(length <= NOTICE_WORDS, length).alias("notice"),
-        hashes.alias("all"))
-        .select("wording", "license", "notice", F.size("all").alias("hashes"),
-                F.pow(F.lit(2), F.ceil(F.log2(F.size("all")))).cast("int").alias("reach"),
-                F.explode("all").alias("hash")))
-
-
-def _hashes_at_words(words: Column, notices: list[list[str]]) -> Column:
-    """For each word the hash of its shingle and, where one of the ``notices``
-    can start, those of as many words as such notices have."""
+    short = F.size("words") <= NOTICE_WORDS
+    whole = F.slice(shingles_of(F.col("words")), 1, F.size("words") - SHINGLE_WORDS + 1)
+    places = F.sequence(F.lit(0), F.size("_shingles") - WINDOW)
+    return (spark.range(1).select(F.inline(rows))
+            .withColumn("notice", F.when(short, F.size("words")))
+            .withColumn("exact", F.when(short, F.xxhash64("words")))
+            .withColumn("_shingles", F.when(~short, whole))
+            .withColumn("all", F.array_distinct("_shingles"))
+            .withColumn("hashes", F.coalesce(F.size("all"), F.lit(1)))
+            .withColumn("hashes", F.greatest("hashes", F.lit(1)))
+            .withColumn("reach", F.pow(F.lit(2), F.ceil(F.log2("hashes"))).cast("int"))
+            .withColumn("bands", F.when(short, F.array(notice_band(F.col("words")))).otherwise(
+                F.array_distinct(F.flatten(F.transform(
+                    places, lambda i: text_bands(F.col("_shingles"), i))))))
+            .drop("words", "_shingles"))
+
+
+def windows_of(words: Column, notices: list[list[str]]) -> Column:
+    """The windows of a document: where each starts (``at``), its key ``band``
+    and, for those as long as one of the ``notices`` that can start there, the
+    hash ``exact`` of all its words."""
     lengths: dict[int, set[str]] = {}
     for notice in notices:
         lengths.setdefault(len(notice), set()).add(notice[0])
     whole = [(length, sorted(first)) for length, first in sorted(lengths.items())]
     starts = sorted({notice[0] for notice in notices})
+    none = F.lit(None).cast("bigint")
+
+    def window(at: Column, band: Column, exact: Column) -> Column:
+        return F.struct(at.alias("at"), band.alias("band"), exact.alias("exact"))
+
+    def of_notices(word: Column, i: Column) -> Column:
+        return F.when(word.isin(starts), F.array_compact(F.array(*(
+            F.when(word.isin(first), let(F.slice(words, i + 1, F.lit(length)), lambda part: window(
+                i, notice_band(part), F.xxhash64(part))))
+            for length, first in whole))))
 
-    def at_word(word: Column, i: Column) -> Column:
-        shingle = shingle_at(words, i)
-        if not whole:
-            return F.array(shingle)
-        return F.when(word.isin(starts), F.array(shingle, *(
-            F.when(word.isin(first), F.xxhash64(F.slice(words, i + 1, F.lit(length)), F.lit(length)))
-            for length, first in whole))).otherwise(F.array(shingle))
+    def of_texts(shingles: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(shingles) - 1, F.lit(STEP))
+        return F.flatten(F.transform(places, lambda i: F.transform(
+            text_bands(shingles, i), lambda band: window(i, band, none))))
 
-    return F.transform(words, at_word)
+    texts = F.when(F.size(words) > NOTICE_WORDS * LEAST_CONTAINMENT, let(shingles_of(words), of_texts))
+    found = [F.coalesce(texts, F.array().cast("array<struct<at:int,band:bigint,exact:bigint>>"))]
+    if whole:
+        found.append(F.flatten(F.array_compact(F.transform(words, of_notices))))
+    return F.concat(*found)
 
 
 def find_licenses(docs: DataFrame, known: Iterable[tuple[str, str]] | None = None) -> DataFrame:
@@ -198,17 +247,28 @@ def find_licenses(docs: DataFrame, known: Iterable[tuple[str, str]] | None = Non
     """
     split = [(license, words) for license, text in (wordings() if known is None else known)
              if (words := words_of(text))]
-    table = wording_table(docs.sparkSession, split)
+    table = staged(wording_table(docs.sparkSession, split), "wordings")
+    about = ["wording", "license", "notice", "hashes", "reach"]
     notices = [words for _, words in split if len(words) <= NOTICE_WORDS]
     words = F.regexp_extract_all(F.lower(F.col("text").cast("string")),
                                  F.lit(r"([\p{L}\p{N}]+)"), F.lit(1))
     row = ["doc_id", "file", "place"]
-    hits = (with_row_key(docs.select("doc_id", "text"), "_key")
-            .select("doc_id", "_key.file", "_key.place",
-                    F.posexplode(let(words, lambda w: _hashes_at_words(w, notices)))
-                    .alias("at", "_hashes"))
-            .select(*row, "at", F.explode("_hashes").alias("hash"))
-            .join(F.broadcast(table), "hash"))
+    docs = with_row_key(docs.select("doc_id", "text"), "_key").select(
+        "doc_id", "_key.file", "_key.place", words.alias("words"))
+    keys = table.select(*about, F.col("exact").alias("_exact"), F.explode("bands").alias("band"))
+    retrieved = staged(
+        docs.select(*row, F.inline(let(F.col("words"), lambda w: windows_of(w, notices))))
+        .join(F.broadcast(keys), "band").filter(F.col("exact").eqNullSafe(F.col("_exact")))
+        .select(*row, "at", "exact", *about), "retrieved")
+    texts = retrieved.filter("notice is null").select("file", "place", "wording").distinct()
+    shingles = table.filter("notice is null").select(*about, F.explode("all").alias("hash"))
+    # Only documents in which a text was retrieved are compared with it.
+    compared = (docs.join(texts.select("file", "place").distinct(), ["file", "place"], "left_semi")
+                .select(*row, F.posexplode(let(F.col("words"), shingles_of)).alias("at", "hash"))
+                .join(F.broadcast(shingles), "hash")
+                .join(texts, ["file", "place", "wording"], "left_semi"))
+    hits = (retrieved.filter("notice is not null").withColumnRenamed("exact", "hash")
+            .unionByName(compared))
     block = F.floor(F.col("at") / F.col("reach"))
     blocks = F.when(F.col("notice").isNotNull() | (block == 0), F.array(block)).otherwise(
         F.array(block - 1, block))

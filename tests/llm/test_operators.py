@@ -223,6 +223,29 @@ def test_licenses_in_full_texts_headers_and_other_wordings(spark):
     assert [found[i] for i in range(len(expected))] == [names for _, names in expected]
 
 
+def test_license_texts_with_changed_words_equal_plain_containment(spark):
+    """Texts of 21 words and more with words replaced, cut off or put in anywhere."""
+    def shingles(words):
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+    draw = random.Random(4)
+    known = [(f"L{size}", prose(700 + size, size)) for size in (21, 24, 40, 90, 400)]
+    rows, expected = [], {}
+    for license, text in known:
+        for changes in range(8):
+            words = text.split()
+            for _ in range(changes * len(words) // 100 + changes % 2):
+                at = draw.randrange(len(words))
+                words[at:at + draw.randrange(2)] = ["changed"] * draw.randrange(2)
+            share = len(shingles(words) & shingles(text.split())) / len(shingles(text.split()))
+            if share >= licenses.LEAST_CONTAINMENT:
+                expected[len(rows)] = (license, round(share, 9))
+            rows.append((len(rows), f"{prose(len(rows), 30 + len(rows))} {' '.join(words)} end"))
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string"), known)
+    assert {r.doc_id: (r.license, round(r.containment, 9)) for r in found.collect()} == expected
+    assert 15 < len(expected) < len(rows)
+
+
 def test_benchmark_items_with_replaced_words(spark, docs, no_docs):
     items = [(i, prose(1000 + i, 8 + i)) for i in range(40)] + [(None, None), (50, "a b")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
