@@ -21,7 +21,7 @@ from __future__ import annotations
 import itertools
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,9 +35,8 @@ LEAST_CONTAINMENT = 0.8
 # Wordings of up to so many words must be there whole.
 NOTICE_WORDS = 20
 WINDOW = 8
-STEP = 4
-# Each mask orders hashes anew; the first one in that order is the MinHash value.
-MASKS = [(i * 0x9E3779B97F4A7C15) % 2**64 - 2**63 for i in range(1, 5)]
+STEP = 6
+MASK = 0x5555555555555555  # hashes with these bits flipped have another order
 TEXTS = Path(__file__).parent / "license_texts"  # <SPDX identifier>[.<variant>].txt
 # A usual notice of each license, by SPDX identifier.
 TEMPLATES = {
@@ -154,21 +153,26 @@ def shingle_at(words: Column, i: Column) -> Column:
     return F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE_WORDS)))
 
 
-def min_hash(hashes: Column, mask: int) -> Column:
-    return F.array_min(F.transform(hashes, lambda value: value.bitwiseXOR(F.lit(mask))))
+def with_min_hashes(hashes: Column, body: Callable[[list[Column]], Column]) -> Column:
+    """``body`` of the MinHash values: the first and the last hash in two orders."""
+    def in_both_orders(one: Column) -> Column:
+        return let(F.transform(one, lambda value: value.bitwiseXOR(F.lit(MASK))), lambda other: body(
+            [first(order) for order in (one, other) for first in (F.array_min, F.array_max)]))
+
+    return let(hashes, in_both_orders)
 
 
 def text_bands(shingles: Column, i: Column) -> Column:
     """The keys of the window that starts at shingle ``i``: one MinHash value each."""
-    return let(F.slice(shingles, i + 1, F.lit(WINDOW)), lambda window: F.array(*(
-        F.xxhash64(F.lit(band), min_hash(window, mask)) for band, mask in enumerate(MASKS))))
+    return with_min_hashes(F.slice(shingles, i + 1, F.lit(WINDOW)), lambda values: F.array(*(
+        F.xxhash64(F.lit(band), value) for band, value in enumerate(values))))
 
 
 def notice_band(words: Column) -> Column:
     """The key of a window as long as a notice: all MinHash values of its words
     together, since a notice must be there whole."""
-    return let(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: F.xxhash64(
-        F.size(hashes), *(min_hash(hashes, mask) for mask in MASKS)))
+    return with_min_hashes(F.transform(words, lambda word: F.xxhash64(word)),
+                           lambda values: F.xxhash64(F.size(words), *values))
 
 
 def shingles_of(words: Column) -> Column:
