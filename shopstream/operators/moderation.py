@@ -8,7 +8,7 @@ nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.operators.scans import ROWS_PER_SCAN, prev_and_next
@@ -96,3 +96,18 @@ def blocked_submissions_by_name(blocked: DataFrame) -> DataFrame:
     return (blocked.groupBy("name")
             .agg(F.count("*").alias("blocked"), F.countDistinct("store_id").alias("stores"),
                  F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")))
+
+
+def near_miss_blocks(catalog: DataFrame, block_list: DataFrame) -> DataFrame:
+    """Catalog names that a block missed because they differ from the blocked name
+    only in case or white space, with how many ``products`` and ``stores`` have
+    each. A name similar to several blocked ones has a row for each of them."""
+    def alike(name: str) -> Column:
+        return F.btrim(F.regexp_replace(F.lower(name), r"\p{IsWhite_Space}+", " ")).alias("_alike")
+
+    blocked = block_list.filter("blocked").select(F.col("product_name").alias("blocked_name"))
+    names = (catalog.groupBy("name").agg(F.count("*").alias("products"),
+                                         F.countDistinct("store_id").alias("stores"))
+             .join(blocked, F.col("name") == F.col("blocked_name"), "left_anti"))
+    return (names.select("*", alike("name")).join(blocked.select("*", alike("blocked_name")), "_alike")
+            .select("blocked_name", "name", "products", "stores"))

@@ -119,6 +119,13 @@ def quarantine(spark: SparkSession, refresh_root: str) -> DataFrame:
             .select("seq", "product_id", "store_id", "reasons"))
 
 
+def near_miss_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For moderators: products in the refreshed catalog whose name differs from a
+    blocked one only in case or white space."""
+    return M.near_miss_blocks(refreshed_catalog(spark, tables_dir),
+                              M.latest_rules(changes(spark, tables_dir)))
+
+
 def catalog_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which catalog keys a feed run inserted, updated or left unchanged."""
     old = read_table(spark, tables_dir, "catalog_snapshot").select("product_id", "store_id", "seq")
