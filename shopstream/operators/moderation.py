@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.operators.ranking import global_rank
 from shopstream.operators.scans import ROWS_PER_SCAN, prev_and_next
 
 LONG_MIN = -(2**63)
+# Entries in a node of the search tree over a name's rule changes.
+FANOUT = 200
 
 
 def rule_changes(rules: DataFrame) -> DataFrame:
@@ -56,31 +59,65 @@ def block_intervals(changes: DataFrame, order: str = "seq",
                     F.col("_next").alias("blocked_to_seq"), *extra))
 
 
-def _in_block(products: DataFrame, changes: DataFrame, order: str):
-    p, i = products.alias("p"), block_intervals(changes, order).alias("i")
-    cond = ((F.col("p.name") == F.col("i.product_name"))
-            & (F.col(f"p.{order}") >= F.col("i.blocked_from_seq"))
-            & (F.col("i.blocked_to_seq").isNull()
-               | (F.col(f"p.{order}") < F.col("i.blocked_to_seq"))))
-    return p, i, cond
+def search_tree(changes: DataFrame, order: str, fanout: int) -> list[DataFrame]:
+    """The changes of every name as a search tree, one table for each level from
+    the root down: ``_name``, the number ``_node`` of a node, and ``_entries``, at
+    most ``fanout`` pairs of the first ``order`` ``at`` which something is found and
+    what is ``found`` there: a node of the next level or, on the last one, the flag.
+    """
+    named = changes.select(F.col("product_name").alias("_name"), F.col(order).alias("_at"), "blocked")
+    most = named.groupBy("_name").count().agg(F.max("count")).first()[0] or 0
+    if most <= fanout:
+        numbered = named.withColumn("_node", F.lit(0).cast("bigint"))
+    else:
+        numbered = global_rank(named, [F.col("_name"), F.col("_at")], "_node")
+    entries = numbered.select("_name", "_node", F.struct(
+        F.col("_at").alias("at"), F.col("blocked").alias("found")).alias("_entry"))
+    levels = []
+    while most > fanout:
+        # Neighbours in the order share a node, so a name with n entries has n / fanout + 2 nodes at most.
+        level = (entries.withColumn("_node", F.floor(F.col("_node") / fanout))
+                 .groupBy("_name", "_node").agg(F.collect_list("_entry").alias("_entries")))
+        levels.append(level)
+        entries = level.select("_name", "_node", F.struct(
+            F.array_min("_entries")["at"].alias("at"), F.col("_node").alias("found")).alias("_entry"))
+        most = most // fanout + 2
+    root = (entries.groupBy("_name").agg(F.collect_list("_entry").alias("_entries"))
+            .withColumn("_node", F.lit(0).cast("bigint")))
+    return [root, *reversed(levels)]
+
+
+def with_flag_in_force(products: DataFrame, changes: DataFrame, order: str = "seq",
+                       fanout: int = FANOUT) -> DataFrame:
+    """Adds ``_blocked``: the flag of the latest change of the product's exact name
+    at or before its ``order``; false when there is none.
+
+    Each product walks down the search tree of its name, one equality join for each
+    level. So its work grows with the logarithm of the name's changes, most names
+    need one join, and adaptive execution broadcasts small levels and splits a hot
+    name's products across tasks.
+    """
+    found = products.withColumn("_found", F.lit(0).cast("bigint"))
+    for level in search_tree(changes, order, fanout):
+        level = level.withColumnRenamed("_node", "_level_node")
+        same = (F.col("name") == F.col("_name")) & (F.col("_found") == F.col("_level_node"))
+        latest = F.array_max(F.filter("_entries", lambda entry: entry["at"] <= F.col(order)))
+        found = (found.join(level, same, "left").withColumn("_found", latest["found"])
+                 .drop("_name", "_level_node", "_entries"))
+    return found.withColumn("_blocked", F.coalesce("_found", F.lit(False))).drop("_found")
 
 
 def block_products_asof(products: DataFrame, changes: DataFrame, order: str = "seq"
                         ) -> DataFrame:
     """Products not blocked by the rule in force for their exact name at their
-    arrival ``order`` (at an equal order the rule counts first). An equi join
-    on name with a range condition against the blocked spans, which are few
-    per name; adaptive execution broadcasts the spans when they are small and
-    otherwise splits a hot name's products across tasks."""
-    p, i, cond = _in_block(products, changes, order)
-    return p.join(i, cond, "left_anti").select("p.*")
+    arrival ``order`` (at an equal order the rule counts first)."""
+    return with_flag_in_force(products, changes, order).filter(~F.col("_blocked")).drop("_blocked")
 
 
 def blocked_products_asof(products: DataFrame, changes: DataFrame, order: str = "seq"
                           ) -> DataFrame:
     """The complement of :func:`block_products_asof`: products stopped on arrival."""
-    p, i, cond = _in_block(products, changes, order)
-    return p.join(i, cond, "left_semi").select("p.*")
+    return with_flag_in_force(products, changes, order).filter("_blocked").drop("_blocked")
 
 
 def block_products_snapshot(products: DataFrame, block_list: DataFrame) -> DataFrame:
