@@ -40,6 +40,8 @@ SPACING = 30
 # Any passage of LEAST_WORDS goes on for so many words from its first retained place.
 START_WORDS = LEAST_WORDS - SPACING + 1
 COMPARED_AT_ONCE = 1_000
+# Rows are dealt to so many parts, so that no start is looked up in one task.
+PARTS = 64
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -55,11 +57,11 @@ def _joint_hashes(words: np.ndarray, size: int) -> np.ndarray:
 def retained_suffixes(text: str) -> tuple[np.ndarray, ...]:
     """Places (word numbers) of the retained suffixes of START_WORDS words or
     more, the hashes of their starts, the first and the last window of
-    LEAST_WORDS words that belongs to each, and one byte for each word of the
-    text (from 1)."""
+    LEAST_WORDS words that belongs to each, and a mark for each word of the
+    text: its hash, from 1."""
     found = text.encode().split()
     words = np.fromiter(map(zlib.crc32, found), np.uint64, len(found))
-    marks = (words % np.uint64(255) + np.uint64(1)).astype(np.uint8)
+    marks = np.maximum(words, np.uint64(1)).astype(np.uint32)
     starts = _joint_hashes(words, START_WORDS)
     choosing = _joint_hashes(words, CHOOSING_WORDS)
     if len(choosing) < SPACING:
@@ -76,21 +78,21 @@ def retained_suffixes(text: str) -> tuple[np.ndarray, ...]:
 def _context(marks: np.ndarray, places: np.ndarray, first: int, step: int) -> np.ndarray:
     """For each place, SPACING - 1 words' marks from ``first`` words on, in
     either direction; 0 beyond the text."""
-    padded = np.concatenate([np.zeros(SPACING, np.uint8), marks,
-                             np.zeros(LEAST_WORDS, np.uint8)])
+    padded = np.concatenate([np.zeros(SPACING, np.uint32), marks,
+                             np.zeros(LEAST_WORDS, np.uint32)])
     return padded[places[:, None] + SPACING + first + step * np.arange(SPACING - 1)]
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1] * rows.itemsize
     return pa.Array.from_buffers(pa.binary(), len(rows), [
         None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
 
 
 def suffixes(docs: DataFrame, with_context: bool) -> DataFrame:
     """The retained suffixes of ``docs`` (doc_id, text and row key ``_key``):
-    ``start``, the hash of their first words, once for each row; with context all
-    of them, with the row, the word number ``at``, the ``most`` and the ``least``
+    ``start``, the hash of their first words, once for each row, and the ``part``
+    that the row is dealt to; with context all of them, with the row, the word number ``at``, the ``most`` and the ``least``
     words before it in the windows that belong to it, and what follows and precedes."""
     def retained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,9 +103,9 @@ def suffixes(docs: DataFrame, with_context: bool) -> DataFrame:
                 if not with_context:
                     hashes = np.unique(hashes)
                 columns = {"start": pa.array(hashes.view(np.int64))}
+                for name in ("part", "doc_id", "file", "place")[:4 if with_context else 1]:
+                    columns[name] = pa.repeat(batch.column(name)[i], len(hashes))
                 if with_context:
-                    for name in ("doc_id", "file", "place"):
-                        columns[name] = pa.repeat(batch.column(name)[i], len(places))
                     columns["at"] = pa.array(places)
                     columns["most"] = pa.array((places - first).astype(np.int32))
                     columns["least"] = pa.array((places - last).astype(np.int32))
@@ -111,10 +113,11 @@ def suffixes(docs: DataFrame, with_context: bool) -> DataFrame:
                     columns["before"] = _binary(_context(marks, places, -1, -1))
                 yield pa.RecordBatch.from_pydict(columns)
 
-    schema = "start bigint" + (", doc_id bigint, file bigint, place bigint, at bigint, "
+    schema = "start bigint, part int" + (", doc_id bigint, file bigint, place bigint, at bigint, "
                                "most int, least int, after binary, before binary" if with_context else "")
+    part = F.pmod(F.xxhash64("_key"), F.lit(PARTS)).cast("int").alias("part")
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "_key.file", "_key.place",
-                       F.col("text").cast("string").alias("text")).mapInArrow(retained, schema)
+                       F.col("text").cast("string").alias("text"), part).mapInArrow(retained, schema)
 
 
 MATCHES = ("doc_id bigint, file bigint, place bigint, first_word bigint, end_word bigint, "
@@ -122,7 +125,7 @@ MATCHES = ("doc_id bigint, file bigint, place bigint, first_word bigint, end_wor
 
 
 def _marks(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
-    return np.frombuffer(b"".join(table[name].to_pylist()), np.uint8).reshape(-1, SPACING - 1)
+    return np.frombuffer(b"".join(table[name].to_pylist()), np.uint32).reshape(-1, SPACING - 1)
 
 
 def _windows(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -216,8 +219,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     such row. Overlapping passages of a document are merged. Null and shorter
     texts have none; repeated rows repeat each other."""
     docs = with_row_key(docs.select("doc_id", "text"), "_key")
-    shared = suffixes(docs, False).groupBy("start").count().filter("count > 1").select("start")
-    repeated = staged(suffixes(docs, True).join(shared, "start"), "suffixes")
+    # The parts that hold a start are the bits of one number.
+    shared = (suffixes(docs, False).groupBy("start")
+              .agg(F.count("*").alias("rows"), F.expr("bit_or(shiftleft(1L, part))").alias("parts"))
+              .filter("rows > 1").select("start", F.explode(F.expr(
+                  f"filter(sequence(0, {PARTS - 1}), part -> getbit(parts, part) = 1)")).alias("part")))
+    repeated = staged(suffixes(docs, True).join(shared, ["start", "part"]).drop("part"), "suffixes")
     ranked = global_rank(repeated, [F.col(c) for c in (
         "start", "after", "before", "file", "place", "at")])
     # Each run of ranks also gets the first row of the next, its last row's neighbour.

@@ -289,12 +289,40 @@ def test_repeated_passages(spark, docs, no_docs):
            for i in range(5)] + [(99, None)], "doc_id bigint, text string")
     found = {r.doc_id: r for r in repeats.repeated_passages(rows).collect()}
     assert sorted(found) == list(range(30))
-    for i, r in found.items():  # one edge in 255 takes in a word too many
+    for i, r in found.items():  # the words beside the passage can be equal by chance
         assert r.first_word <= 40 + i and r.end_word >= 110 + i and r.words <= 72
     assert {r.doc_id for r in repeats.repeated_passages(docs).collect()} == {None, 1, 2, 3, 4}
     assert repeats.repeated_passages(no_docs).count() == 0
 
 
+def test_repeated_passages_equal_plain_python_around_the_least_length(spark):
+    texts = []
+    for i in range(1_500):  # two texts share 48 to 51 words between words of their own
+        shared = [f"s{i}w{n}" for n in range(48 + i % 4)]
+        texts += [" ".join([*(f"{side}{i}b{n}" for n in range(i % 37)), *shared,
+                            *(f"{side}{i}a{n}" for n in range(33))]) for side in "lr"]
+    texts += [f"{texts[3]} {texts[3]}", texts[7], "", f"own {texts[11]}"]
+    holders = defaultdict(set)
+    for row, text in enumerate(texts):
+        words = text.split()
+        for n in range(len(words) - 49):
+            holders[tuple(words[n:n + 50])].add(row)
+    expected = set()
+    for row, text in enumerate(texts):
+        words, passage = text.split(), None
+        for n in range(len(words) - 49):
+            if len(holders[tuple(words[n:n + 50])]) > 1:
+                if passage and n > passage[2]:
+                    expected.add(passage)
+                    passage = None
+                passage = (row, passage[1] if passage else n, n + 50)
+        expected |= {passage} if passage else set()
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = repeats.repeated_passages(rows).collect()
+    assert {(r.doc_id, r.first_word, r.end_word) for r in found} == expected
+    assert len(found) == len(expected) > 1_500
+
+
 def test_repeated_passages_that_a_document_holds_several_times(spark):
     shared, alone = prose(5, 70), prose(6, 70)
     texts = [" ".join([prose(11, 40), *shared.split()[20:50], prose(12, 45), shared, prose(13, 60),
