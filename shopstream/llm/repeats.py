@@ -89,35 +89,64 @@ def _binary(rows: np.ndarray) -> pa.Array:
         None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
 
 
-def suffixes(docs: DataFrame, with_context: bool) -> DataFrame:
-    """The retained suffixes of ``docs`` (doc_id, text and row key ``_key``):
-    ``start``, the hash of their first words, once for each row, and the ``part``
-    that the row is dealt to; with context all of them, with the row, the word number ``at``, the ``most`` and the ``least``
-    words before it in the windows that belong to it, and what follows and precedes."""
+def starts(docs: DataFrame) -> DataFrame:
+    """The retained suffixes of ``docs`` (file, place, text): the row, the word
+    number ``at`` and ``start``, the hash of the first words."""
     def retained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text in enumerate(batch.column("text")):
-                places, hashes, first, last, marks = retained_suffixes(text.as_py() or "")
-                if not len(places):
-                    continue
-                if not with_context:
-                    hashes = np.unique(hashes)
-                columns = {"start": pa.array(hashes.view(np.int64))}
-                for name in ("part", "doc_id", "file", "place")[:4 if with_context else 1]:
-                    columns[name] = pa.repeat(batch.column(name)[i], len(hashes))
-                if with_context:
-                    columns["at"] = pa.array(places)
-                    columns["most"] = pa.array((places - first).astype(np.int32))
-                    columns["least"] = pa.array((places - last).astype(np.int32))
-                    columns["after"] = _binary(_context(marks, places, START_WORDS, 1))
-                    columns["before"] = _binary(_context(marks, places, -1, -1))
-                yield pa.RecordBatch.from_pydict(columns)
-
-    schema = "start bigint, part int" + (", doc_id bigint, file bigint, place bigint, at bigint, "
-                               "most int, least int, after binary, before binary" if with_context else "")
-    part = F.pmod(F.xxhash64("_key"), F.lit(PARTS)).cast("int").alias("part")
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "_key.file", "_key.place",
-                       F.col("text").cast("string").alias("text"), part).mapInArrow(retained, schema)
+                places, hashes, *_ = retained_suffixes(text.as_py() or "")
+                if len(places):
+                    yield pa.RecordBatch.from_pydict({
+                        "file": pa.repeat(batch.column("file")[i], len(places)),
+                        "place": pa.repeat(batch.column("place")[i], len(places)),
+                        "at": pa.array(places), "start": pa.array(hashes.view(np.int64))})
+
+    return docs.select("file", "place", "text").mapInArrow(
+        retained, "file bigint, place bigint, at bigint, start bigint")
+
+
+def with_context(docs: DataFrame) -> DataFrame:
+    """The suffixes of ``docs`` (doc_id, file, place, text) at the word numbers
+    ``wanted``, with the ``most`` and the ``least`` words before each in the windows
+    that belong to it, and what follows and precedes it."""
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, text in enumerate(batch.column("text")):
+                places, hashes, first, last, marks = retained_suffixes(text.as_py())
+                wanted = np.isin(places, batch.column("wanted")[i].values.to_numpy())
+                at = places[wanted]
+                columns = {name: pa.repeat(batch.column(name)[i], len(at))
+                           for name in ("doc_id", "file", "place")}
+                yield pa.RecordBatch.from_pydict({
+                    "start": pa.array(hashes[wanted].view(np.int64)), **columns, "at": pa.array(at),
+                    "most": pa.array((at - first[wanted]).astype(np.int32)),
+                    "least": pa.array((at - last[wanted]).astype(np.int32)),
+                    "after": _binary(_context(marks, at, START_WORDS, 1)),
+                    "before": _binary(_context(marks, at, -1, -1))})
+
+    return docs.select("doc_id", "file", "place", "text", "wanted").mapInArrow(
+        described, "start bigint, doc_id bigint, file bigint, place bigint, at bigint, "
+                   "most int, least int, after binary, before binary")
+
+
+def repeated_suffixes(docs: DataFrame) -> DataFrame:
+    """The suffixes of ``docs`` (doc_id, text and row key ``_key``) whose start
+    another row has too, with context. Only these have their context written."""
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "_key.file", "_key.place",
+                        F.col("text").cast("string").alias("text"))
+    row = F.xxhash64("file", "place")
+    places = staged(starts(texts), "starts").withColumn("row", row).withColumn(
+        "part", F.pmod("row", F.lit(PARTS)).cast("int"))
+    # The parts that hold a start are the bits of one number.
+    shared = (places.groupBy("start")
+              .agg(F.min("row").alias("low"), F.max("row").alias("high"),
+                   F.expr("bit_or(shiftleft(1L, part))").alias("parts"))
+              .filter("low < high").select("start", F.explode(F.expr(
+                  f"filter(sequence(0, {PARTS - 1}), part -> getbit(parts, part) = 1)")).alias("part")))
+    wanted = (places.drop("row").join(shared, ["start", "part"])
+              .groupBy("file", "place").agg(F.collect_list("at").alias("wanted")))
+    return with_context(texts.join(wanted, ["file", "place"]))
 
 
 MATCHES = ("doc_id bigint, file bigint, place bigint, first_word bigint, end_word bigint, "
@@ -219,12 +248,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     such row. Overlapping passages of a document are merged. Null and shorter
     texts have none; repeated rows repeat each other."""
     docs = with_row_key(docs.select("doc_id", "text"), "_key")
-    # The parts that hold a start are the bits of one number.
-    shared = (suffixes(docs, False).groupBy("start")
-              .agg(F.count("*").alias("rows"), F.expr("bit_or(shiftleft(1L, part))").alias("parts"))
-              .filter("rows > 1").select("start", F.explode(F.expr(
-                  f"filter(sequence(0, {PARTS - 1}), part -> getbit(parts, part) = 1)")).alias("part")))
-    repeated = staged(suffixes(docs, True).join(shared, ["start", "part"]).drop("part"), "suffixes")
+    repeated = staged(repeated_suffixes(docs), "suffixes")
     ranked = global_rank(repeated, [F.col(c) for c in (
         "start", "after", "before", "file", "place", "at")])
     # Each run of ranks also gets the first row of the next, its last row's neighbour.
