@@ -8,6 +8,9 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from shopstream.operators.scans import least_from_here, prev_and_next
 from shopstream.plans import catalog_jobs, metric_jobs, search_jobs
 from tests.compare import canonical
 
@@ -57,3 +60,11 @@ def test_results_ignore_partitioning(spark, sf001, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_scans_look_ahead_in_linear_time(spark):
+    # Spark computes a frame that ends with the last row anew for every row.
+    rows = spark.createDataFrame([("a", i, i % 3) for i in range(9)], "k string, i int, v int")
+    for scanned in (prev_and_next(rows, ["k"], "i", F.col("v"), F.col("v") == 0),
+                    least_from_here(rows, ["k"], "i", "v")):
+        assert "unboundedfollowing" not in plan_of(scanned).lower()
