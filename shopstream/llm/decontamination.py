@@ -60,27 +60,33 @@ def passages(docs: DataFrame, benchmark: DataFrame,
                    .filter("size(words) >= 4").withColumn("item", F.monotonically_increasing_id()),
                    "benchmark")
     seeds = staged(with_seeds(items.select("item", "words")).select(
-        "item", F.col("at").alias("item_at"), "seed").distinct(), "seeds")
+        "item", F.size("words").alias("length"), F.col("at").alias("item_at"), "seed").distinct(),
+        "seeds")
     blocks = max(1, -(-seeds.count() // SEEDS_AT_ONCE))
     windows = with_seeds(docs.select("doc_id", "_key", words_of(F.col("text")).alias("words")))
     found = reduce(DataFrame.union, [
         _verified(windows, least_overlap, *(t.filter(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block)
                              for t in (seeds, items))) for block in range(blocks)])
-    return (found.groupBy("doc_id", "_key.file", "_key.place", "item", "item_id", "start")
-            .agg(F.first("item_words").alias("item_words"),
-                 F.first("equal_words").alias("equal_words")).drop("item"))
+    return found.select("doc_id", "_key.file", "_key.place", "item_id", "start", "item_words",
+                        "equal_words")
 
 
 def _verified(windows: DataFrame, least_overlap: float, seeds: DataFrame,
               items: DataFrame) -> DataFrame:
-    """The item laid over the document at each hit of a seed, where enough is equal."""
-    hits = (windows.join(F.broadcast(seeds), "seed")
-            .join(F.broadcast(items.withColumnRenamed("words", "item_text")), "item")
-            .withColumn("start", F.col("at") - F.col("item_at")))
+    """The item laid over the document at each hit of a seed, where enough is equal.
+
+    Of a document only the words under the item are kept, once for all hits that lay
+    it there. So a long text with many hits takes no more memory than a short one.
+    """
+    start = F.col("at") - F.col("item_at")
     ahead = F.greatest(-F.col("start"), F.lit(0))  # item words before the document's first
+    hits = (windows.join(F.broadcast(seeds), "seed").withColumn("start", start)
+            .select("doc_id", "_key", "item", "start", F.slice(
+                "words", F.col("start") + ahead + 1, F.col("length") - ahead).alias("under"))
+            .distinct()
+            .join(F.broadcast(items.withColumnRenamed("words", "item_text")), "item"))
     length = F.size("item_text")
-    pairs = F.zip_with(F.slice("words", F.col("start") + ahead + 1, length - ahead),
-                       F.slice("item_text", ahead + 1, length), lambda a, b: a == b)
+    pairs = F.zip_with("under", F.slice("item_text", ahead + 1, length), lambda a, b: a == b)
     laid = hits.select("doc_id", "_key", "item", "item_id", "start", length.alias("item_words"),
                        pairs.alias("pairs")).withColumn("equal_words", _equal(F.col("pairs")))
     enough = least_overlap * STRETCH_WORDS

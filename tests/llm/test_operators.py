@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from tests.llm.conftest import prose
 from shopstream.llm import (decontamination, exact_dedup, licenses, packing, personal_data,
                             quality, repeats, secrets, simhash, toxicity)
+from shopstream.llm.rows import with_row_key
 
 
 def test_packing_is_gapless_and_holds_every_token(docs, texts, no_docs):
@@ -281,6 +282,16 @@ def test_benchmark_items_quoted_in_part_or_with_a_word_inserted(spark):
     assert [r.doc_id for r in kept] == [99]
 
 
+def test_long_text_full_of_benchmark_items(spark):
+    # Made-up items. Each of their many hits once held all words of the text in memory.
+    items = [" ".join(f"item{i}word{j}" for j in range(40)) for i in range(200)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    rows = with_row_key(spark.createDataFrame([(1, " ".join(items * 2))], "doc_id int, text string"),
+                        "_key")
+    found = decontamination.passages(rows, benchmark).select("item_id", "start", "equal_words")
+    assert {tuple(r) for r in found.collect()} == {(i % 200, 40 * i, 40) for i in range(400)}
+
+
 def test_repeated_passages(spark, docs, no_docs):
     shared = prose(5, 70)
     rows = spark.createDataFrame(
