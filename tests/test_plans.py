@@ -10,6 +10,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from shopstream.operators.history import search_history
 from shopstream.operators.scans import least_from_here, prev_and_next
 from shopstream.plans import catalog_jobs, metric_jobs, search_jobs
 from tests.compare import canonical
@@ -68,3 +69,13 @@ def test_scans_look_ahead_in_linear_time(spark):
     for scanned in (prev_and_next(rows, ["k"], "i", F.col("v"), F.col("v") == 0),
                     least_from_here(rows, ["k"], "i", "v")):
         assert "unboundedfollowing" not in plan_of(scanned).lower()
+
+
+def test_searches_of_every_level_are_not_broadcast(spark):
+    searches = spark.createDataFrame([(2, "ann", "ket")], "seq bigint, username string, term string")
+    versions = spark.createDataFrame([("Kettle", "p1", "s1", 1, None)], "name string, product_id "
+                                     "string, store_id string, seq bigint, until bigint")
+    answers = search_history(searches, versions)
+    assert [(r.name, r.version) for r in answers.collect()] == [("Kettle", 1)]
+    joins = re.findall(r"\) (\w+Join).*\nLeft keys \[3\]: \[pattern", plan_of(answers))
+    assert set(joins) == {"SortMergeJoin"}
