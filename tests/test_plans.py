@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators.history import search_history
 from shopstream.operators.scans import least_from_here, prev_and_next
+from shopstream.operators.search import matching_names
 from shopstream.plans import catalog_jobs, metric_jobs, search_jobs
 from tests.compare import canonical
 
@@ -79,3 +80,11 @@ def test_searches_of_every_level_are_not_broadcast(spark):
     assert [(r.name, r.version) for r in answers.collect()] == [("Kettle", 1)]
     joins = re.findall(r"\) (\w+Join).*\nLeft keys \[3\]: \[pattern", plan_of(answers))
     assert set(joins) == {"SortMergeJoin"}
+
+
+def test_names_are_not_broadcast_to_patterns(spark):
+    patterns = spark.createDataFrame([("ket%",), ("_ed%",), ("x%",)], "pattern string")
+    names = spark.createDataFrame([("kettle",), ("bed",)], "lname string")
+    found = matching_names(patterns, names)
+    assert {tuple(r) for r in found.collect()} == {("ket%", "kettle"), ("_ed%", "bed")}
+    assert "BroadcastHashJoin" not in plan_of(found)
