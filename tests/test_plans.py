@@ -10,6 +10,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from shopstream.operators import categories
 from shopstream.operators.history import search_history
 from shopstream.operators.scans import least_from_here, prev_and_next
 from shopstream.operators.search import matching_names
@@ -88,3 +89,17 @@ def test_names_are_not_broadcast_to_patterns(spark):
     found = matching_names(patterns, names)
     assert {tuple(r) for r in found.collect()} == {("ket%", "kettle"), ("_ed%", "bed")}
     assert "BroadcastHashJoin" not in plan_of(found)
+
+
+@pytest.mark.parametrize("at_once", [1, 250_000])
+def test_words_of_products_are_not_shuffled(spark, monkeypatch, at_once):
+    """Also with a model in many parts."""
+    monkeypatch.setattr(categories, "WEIGHTS_AT_ONCE", at_once)
+    rows = [(i, ["red kettle", "blue kettle", "oak table"][i % 3], "", "", [],
+             ["kitchen", "kitchen", "furniture"][i % 3]) for i in range(90)]
+    products = spark.createDataFrame(rows, "id int, name string, brand string, description string, "
+                                           "tags array<string>, category string")
+    weights, priors = categories.train(products)
+    suggested = categories.suggest(products, weights, priors, "id")
+    assert {r.id: r.suggested_category for r in suggested.collect()} == {r[0]: r[5] for r in rows}
+    assert not re.search(r"hashpartitioning\(word", plan_of(suggested))
