@@ -2,22 +2,24 @@
 
 Texts are hashed as whole columns with numpy: prefix sums of a polynomial give
 the hash of any word, and prefix sums over the words' hashes that of any phrase
-(Rabin-Karp). Only these fingerprints are shuffled and counted.
+(Rabin-Karp). These fingerprints tell which phrases may be frequent.
 
 Phrases are counted by length. A phrase is as rare as its rarest part, so a
 longer one is only counted where its first and its last words were frequent
 enough; a bitmap of fixed size tells, which may let through too many but never
-too few. The frequent fingerprints are then counted once more with a second hash
-and the place of one occurrence, where the words are read from the text. So two
-phrases that share a fingerprint come apart, and each has its own count.
+too few. The words of the phrases that it lets through are then read from the
+texts and counted as they are. So phrases that share a fingerprint come apart,
+and each has its own count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,22 +32,25 @@ LEAST_COUNT = 30
 LONGEST = 4
 TOP = 2000
 COVERED_PERCENT = 80
-# Bytes that are hashed together, and phrases that are counted before the shuffle.
+# Bytes that are hashed together, and fingerprints and bytes of phrases that are
+# counted before the shuffle.
 BYTES_AT_ONCE = 1 << 19
 PHRASES_AT_ONCE = 1 << 20
+SPELLED_AT_ONCE = 1 << 25
 PHRASES_IN_GROUP = 1 << 21  # that are counted together after it
 BITMAP_BITS = 1 << 27
 BITMAP_PART = 1 << 15  # bits in each value of Spark's bitmap functions
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+A_WORD = r"[^\x20\t.,;:!?\n\x0B\f\r]+"
+BLANK, LINE_END = pa.scalar(" ", pa.large_string()), pa.scalar("\n", pa.large_string())
 WORD, SPACE, END = range(3)
 KINDS = np.zeros(256, np.uint8)
 KINDS[list(b" \t")] = SPACE
 KINDS[list(b".,;:!?\n\x0b\f\r")] = END
 LOWERED = np.arange(256, dtype=np.uint8)
 LOWERED[list(UPPER.encode())] = list(LOWER.encode())
-# Odd bases, so that each has an inverse modulo 2**64.
-BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
-FINGERPRINT = 64  # bits
+BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
+FINGERPRINT = 32  # bits; more than the bitmap tells apart
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -80,9 +85,9 @@ class Polynomial:
 
 class Words:
     """The words of some neighbouring texts: where they are, which piece of a
-    text they belong to, and two hashes of each."""
+    text they belong to, and a hash of each."""
 
-    def __init__(self, data: np.ndarray, edges: np.ndarray, polynomials: list[Polynomial]):
+    def __init__(self, data: np.ndarray, edges: np.ndarray, polynomial: Polynomial):
         """``edges`` are the places where a text starts."""
         kinds = KINDS[data]
         starts_text = np.zeros(len(data) + 1, bool)
@@ -91,17 +96,26 @@ class Words:
         self.starts = np.flatnonzero(word[1:-1] & (~word[:-2] | starts_text[:-1]))
         self.ends = np.flatnonzero(word[1:-1] & (~word[2:] | starts_text[1:])) + 1
         self.pieces = np.cumsum((kinds == END) | starts_text[:-1], dtype=np.int64)[self.starts]
-        letters = LOWERED[data].astype(np.uint64) + np.uint64(1)
-        self.hashes = [p.hashes(letters, self.starts, self.ends) for p in polynomials]
-        self.polynomials = polynomials
+        self.letters = LOWERED[data]
+        self.hashes = polynomial.hashes(self.letters.astype(np.uint64) + np.uint64(1),
+                                        self.starts, self.ends)
+        self.polynomial = polynomial
 
     def phrases(self, size: int) -> np.ndarray:
         """The first words of all phrases of ``size`` words in one piece."""
         last = len(self.pieces) - size + 1
         return np.flatnonzero(self.pieces[:max(last, 0)] == self.pieces[size - 1:])
 
-    def phrase_hashes(self, first: np.ndarray, size: int, which: int = 0) -> np.ndarray:
-        return self.polynomials[which].hashes(self.hashes[which], first, first + size)
+    def phrase_hashes(self, first: np.ndarray, size: int) -> np.ndarray:
+        return self.polynomial.hashes(self.hashes, first, first + size)
+
+    def spelled(self) -> pa.Array:
+        """The words themselves, in lower case."""
+        edges = np.stack([self.starts, self.ends], 1).reshape(-1)
+        words_and_gaps = pa.Array.from_buffers(
+            pa.large_string(), len(edges) - 1,
+            [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(self.letters)])
+        return words_and_gaps.take(pa.array(np.arange(0, len(edges), 2)))
 
 
 def slices(data: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -125,25 +139,21 @@ def slices(data: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, int]]:
         at = end
 
 
-WORDS = "lang string, print bigint, second bigint, times bigint"
-PLACES = WORDS + ", file bigint, place bigint, start int, bytes int"
-
-
 class Hashed:
     """Fingerprints of the phrases in batches of texts (with their lang)."""
 
-    def __init__(self, bits: int, frequent: np.ndarray | None = None):
-        """Of longer phrases only those whose parts are in the bitmap ``frequent``."""
+    def __init__(self, bits: int, frequent: np.ndarray):
+        """``frequent`` is a bitmap of the frequent fingerprints known so far."""
         self.kept = np.uint64((1 << bits) - 1)
         self.frequent = frequent
-        self.polynomials = [Polynomial(base) for base in BASES]
+        self.polynomial = Polynomial(BASE)
 
     def prints(self, words: Words, first: np.ndarray, size: int, langs: np.ndarray) -> np.ndarray:
         return _mixed(words.phrase_hashes(first, size) + langs[first] + np.uint64(size)) & self.kept
 
     def texts(self, batch: pa.RecordBatch) -> Iterator[tuple]:
-        """Words of neighbouring texts, with the row of each, the hash of its
-        language and where it starts there."""
+        """Words of neighbouring texts, with the row of each and the hash of its
+        language."""
         texts = batch["text"].cast(pa.large_binary())
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:][:len(texts) + 1]
         if offsets[-1] == offsets[0]:
@@ -151,89 +161,108 @@ class Hashed:
         data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
         offsets = offsets - offsets[0]
         names = batch["lang"].dictionary_encode()
-        lang = np.array([hash_of_text(name, self.polynomials[0]) for name in
+        lang = np.array([hash_of_text(name, self.polynomial) for name in
                          names.dictionary.to_pylist()], np.uint64)[names.indices.to_numpy()]
         edges = offsets[:-1][np.diff(offsets) > 0]
         for at, end in slices(data, edges):
             inside = edges[np.searchsorted(edges, at):np.searchsorted(edges, end)] - at
-            words = Words(data[at:end], inside, self.polynomials)
-            rows = np.searchsorted(offsets, words.starts + at, "right") - 1
-            yield words, rows, lang[rows], words.starts + at - offsets[rows]
+            words = Words(data[at:end], inside, self.polynomial)
+            if len(words.starts):
+                rows = np.searchsorted(offsets, words.starts + at, "right") - 1
+                yield words, rows, lang[rows]
 
-    def longer(self, batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
+    def candidates(self, batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
         """Fingerprints of the phrases of ``size`` words that may be frequent."""
-        for words, _, langs, _ in self.texts(batch):
+        for words, _, langs in self.texts(batch):
             first = words.phrases(size)
-            parts = np.arange(max(len(langs) - size + 2, 0))
-            near = has_bit(self.frequent, self.prints(words, parts, size - 1, langs))
-            yield self.prints(words, first[near[first] & near[first + 1]], size, langs)
-
-    def places(self, batch: pa.RecordBatch, sizes: range) -> Iterator[tuple]:
-        """Row, fingerprint, second hash, start and bytes of each phrase; of
-        longer ones only where the fingerprint is frequent."""
-        for words, rows, langs, starts in self.texts(batch):
-            for size in sizes:
+            if size > 1:
+                parts = np.arange(max(len(langs) - size + 2, 0))
+                near = has_bit(self.frequent, self.prints(words, parts, size - 1, langs))
+                first = first[near[first] & near[first + 1]]
+            yield self.prints(words, first, size, langs)
+
+    def phrases(self, batch: pa.RecordBatch, limits: np.ndarray) -> Iterator[pa.Table]:
+        """The phrases whose fingerprints are in the bitmap, each time they occur,
+        with the ``part`` between ``limits`` where the fingerprint lies."""
+        for words, rows, langs in self.texts(batch):
+            spelled = words.spelled()
+            for size in range(1, LONGEST + 1):
                 first = words.phrases(size)
                 found = self.prints(words, first, size, langs)
-                if size > 1:
-                    near = has_bit(self.frequent, found)
-                    first, found = first[near], found[near]
-                yield (rows[first], found, words.phrase_hashes(first, size, 1) + langs[first],
-                       starts[first], words.ends[first + size - 1] - words.starts[first])
-
-
-def placed_phrases(docs: DataFrame, sizes: range, bits: int,
-                   frequent: Broadcast | None = None) -> DataFrame:
-    """PLACES: the phrases of ``docs`` (lang, text, file and place), counted in
-    part, each with the place of one occurrence."""
-    def summed(parts: list[tuple]) -> tuple:
-        """``parts`` with one entry for each fingerprint and second hash."""
-        found, second, times, *place = (np.concatenate(c) for c in zip(*parts, strict=True))
-        order = np.argsort(found)
-        new = np.ones(len(order), bool)
-        new[1:] = (np.diff(found[order]) != 0) | (np.diff(second[order]) != 0)
-        first = np.flatnonzero(new)
-        one = order[first]
-        return (found[one], second[one], np.add.reduceat(times[order], first),
-                *(values[one] for values in place))
-
-    def rows(parts: list[tuple], docs: list[pa.RecordBatch]) -> pa.RecordBatch:
-        found, second, times, row, start, length = parts[0]
-        names = pa.Table.from_batches(docs).take(pa.array(row))
-        return pa.table({
-            "lang": names["lang"], "print": found.view(np.int64), "second": second.view(np.int64),
-            "times": times, "file": names["file"], "place": names["place"],
-            "start": start.astype(np.int32), "bytes": length.astype(np.int32)
-        }).combine_chunks().to_batches()[0]
+                near = has_bit(self.frequent, found)
+                first, found = first[near], found[near]
+                parts = [spelled.take(pa.array(first + i)) for i in range(size)]
+                yield pa.table({
+                    "lang": batch["lang"].take(pa.array(rows[first])),
+                    "part": np.searchsorted(limits, found, "right").astype(np.int32),
+                    "phrase": pc.binary_join_element_wise(*parts, BLANK),
+                    "times": np.ones(len(first), np.int64)})
+
+
+def limits_of(groups: int, bits: int) -> np.ndarray:
+    """Where to cut the fingerprints into ``groups`` ranges."""
+    return np.array([(i << bits) // groups for i in range(1, groups)], np.uint64)
+
+
+def spelled_phrases(docs: DataFrame, frequent: Broadcast, bits: int, groups: int) -> DataFrame:
+    """(lang, phrase, times) of the phrases of ``docs`` (lang and text) that a
+    language has LEAST_COUNT times or more, among those whose fingerprints are in
+    the bitmap ``frequent``. Each task sends every group its phrases, one a line
+    (as no phrase holds a line end), with their counts."""
+    limits = limits_of(groups, bits)
+
+    def summed(found: pa.Table, key: list[str]) -> pa.Table:
+        times = found.group_by(key, use_threads=False).aggregate([("times", "sum")])
+        return times.select([*key, "times_sum"]).rename_columns([*key, "times"])
+
+    def lines(found: pa.Table) -> pa.RecordBatch:
+        found = found.sort_by([("lang", "ascending"), ("part", "ascending")]).combine_chunks()
+        lang, part, phrase, times = (found[name].combine_chunks() for name in found.column_names)
+        lang_code = lang.dictionary_encode().indices.to_numpy()
+        new = (np.diff(lang_code) != 0) | (np.diff(part.to_numpy()) != 0)
+        edges = [0, *np.flatnonzero(new) + 1, len(found)]
+        first = pa.array(edges[:-1])
+        counts = times.to_numpy().astype(np.uint32)
+        return pa.RecordBatch.from_pydict({
+            "lang": lang.take(first), "part": part.take(first),
+            "phrases": pc.binary_join(pa.LargeListArray.from_arrays(edges, phrase), LINE_END),
+            "times": pa.array([counts[a:b].tobytes() for a, b in pairwise(edges)], pa.binary())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashed = Hashed(bits, frequent and frequent.value)
-        parts: list[tuple] = []
-        docs: list[pa.RecordBatch] = []
-        before = 0
+        hashed = Hashed(bits, frequent.value)
+        key = ["lang", "part", "phrase"]
+        waiting: list[pa.Table] = []
         for batch in batches:
-            docs.append(batch.drop_columns(["text"]))
-            for row, found, second, *place in hashed.places(batch, sizes):
-                if len(row):
-                    parts.append((found, second, np.ones(len(row), np.int64), row + before, *place))
-                if sum(len(part[0]) for part in parts) >= PHRASES_AT_ONCE:
-                    parts = [summed(parts)]
-                    if len(parts[0][0]) >= PHRASES_AT_ONCE // 2:
-                        yield rows(parts, docs)
-                        parts = []
-            before += len(batch)
-        if parts:
-            yield rows([summed(parts)], docs)
-
-    return docs.mapInArrow(run, PLACES)
+            for found in hashed.phrases(batch, limits):
+                if len(found):
+                    waiting.append(found)
+                if sum(table.nbytes for table in waiting) >= SPELLED_AT_ONCE:
+                    waiting = [summed(pa.concat_tables(waiting), key)]
+                    if waiting[0].nbytes >= SPELLED_AT_ONCE // 2:
+                        yield lines(waiting.pop())
+        if waiting:
+            yield lines(summed(pa.concat_tables(waiting), key))
+
+    def total(key: tuple, group: pa.Table) -> pa.Table:
+        found = summed(pa.table({
+            "phrase": pc.list_flatten(pc.split_pattern(group["phrases"], "\n")),
+            "times": np.frombuffer(b"".join(group["times"].to_pylist()), np.uint32).astype(np.int64),
+        }), ["phrase"])
+        found = found.filter(pc.greater_equal(found["times"], LEAST_COUNT))
+        return found.add_column(0, "lang", pa.repeat(key[0], len(found)))
+
+    return (docs.mapInArrow(run, "lang string, part int, phrases string, times binary")
+            .groupBy("lang", "part").applyInArrow(total, "lang string, phrase string, times bigint"))
 
 
 def frequent_prints(docs: DataFrame, size: int, frequent: Broadcast, bits: int, groups: int
                     ) -> DataFrame:
     """The fingerprints (``print``) that LEAST_COUNT phrases of ``size`` words or
     more have. These are most of what is shuffled, so they travel as arrays: each
-    task sends every group one sorted range of its fingerprints with their counts."""
-    limits = np.array([(i << bits) // groups for i in range(1, groups)], np.uint64)
+    task sends every group one sorted range of its fingerprints with their counts.
+    Counts above LEAST_COUNT are sent as LEAST_COUNT, which is as good to reach it."""
+    limits = limits_of(groups, bits)
+    width = np.uint32 if bits <= 32 else np.uint64
 
     def ranges(prints: list[np.ndarray]) -> pa.RecordBatch:
         values, times = np.unique(np.concatenate(prints), return_counts=True)
@@ -241,13 +270,14 @@ def frequent_prints(docs: DataFrame, size: int, frequent: Broadcast, bits: int,
         full = [i for i in range(groups) if edges[i] < edges[i + 1]]
         return pa.RecordBatch.from_pydict({"part": pa.array(full, pa.int32())} | {
             name: pa.array([column[edges[i]:edges[i + 1]].tobytes() for i in full], pa.binary())
-            for name, column in (("prints", values), ("times", times.astype(np.uint32)))})
+            for name, column in (("prints", values.astype(width)),
+                                 ("times", np.minimum(times, LEAST_COUNT).astype(np.uint8)))})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed = Hashed(bits, frequent.value)
         waiting: list[np.ndarray] = []
         for batch in batches:
-            for prints in hashed.longer(batch, size):
+            for prints in hashed.candidates(batch, size):
                 waiting.append(prints)
                 if sum(map(len, waiting)) >= PHRASES_AT_ONCE:
                     yield ranges(waiting)
@@ -257,12 +287,12 @@ def frequent_prints(docs: DataFrame, size: int, frequent: Broadcast, bits: int,
 
     def total(group: pa.Table) -> pa.Table:
         prints, times = (np.frombuffer(b"".join(group[name].to_pylist()), kind)
-                         for name, kind in (("prints", np.uint64), ("times", np.uint32)))
+                         for name, kind in (("prints", width), ("times", np.uint8)))
         order = np.argsort(prints)
         prints = prints[order]
         first = np.flatnonzero(np.concatenate([[True], prints[1:] != prints[:-1]]))
         often = np.add.reduceat(times[order].astype(np.int64), first) >= LEAST_COUNT
-        return pa.table({"print": prints[first][often].view(np.int64)})
+        return pa.table({"print": prints[first][often].astype(np.int64)})
 
     return (docs.mapInArrow(run, "part int, prints binary, times binary")
             .groupBy("part").applyInArrow(total, "print bigint"))
@@ -289,54 +319,23 @@ def bitmap_of(prints: DataFrame) -> np.ndarray:
     return bitmap.reshape(-1)
 
 
-def text_at(text: Column, start: Column, length: Column) -> Column:
-    """The phrase at a place of a text (in bytes), as it is counted."""
-    found = F.substring(text.cast("binary"), start + 1, length).cast("string")
-    return F.regexp_replace(F.translate(found, UPPER, LOWER), r"[\x20\t]+", " ")
-
-
 def frequent_phrases(docs: DataFrame, bits: int = FINGERPRINT) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, size, times) of all phrases of up to LONGEST words that a
     language has LEAST_COUNT times or more; and (lang, n), the number of all its
     words. ``bits`` is the size of a fingerprint."""
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    docs = with_row_key(docs.select("lang", "text"), "_key").select(
-        lang, text, "_key.file", "_key.place")
+    # Read several times, so rows that do not come from files are written out first.
+    docs = with_row_key(docs.select("lang", "text"), "_key").select(lang, text)
+    totals = staged(docs.groupBy("lang").agg(
+        F.sum(F.regexp_count("text", F.lit(A_WORD))).alias("n")), "words")
+    groups = 1 + (totals.agg(F.sum("n")).first()[0] or 0) // PHRASES_IN_GROUP
     send = docs.sparkSession.sparkContext.broadcast
-    key = ["lang", "print", "second"]
-    words = staged(placed_phrases(docs, range(1, 2), bits).groupBy(*key).agg(
-        F.sum("times").alias("times")), "words")
-    groups = 1 + (words.agg(F.sum("times")).first()[0] or 0) // PHRASES_IN_GROUP
-    frequent = bitmap_of(words.filter(F.col("times") >= LEAST_COUNT))
-    for size in range(2, LONGEST + 1):
+    frequent = np.zeros(BITMAP_BITS // 8, np.uint8)
+    for size in range(1, LONGEST + 1):
         frequent |= bitmap_of(frequent_prints(docs, size, send(frequent), bits, groups))
-    places = ["file", "place", "start", "bytes"]
-    found = staged(placed_phrases(docs, range(2, LONGEST + 1), bits, send(frequent)).groupBy(*key)
-                   .agg(F.sum("times").alias("times"), *(F.first(c).alias(c) for c in places))
-                   .filter(F.col("times") >= LEAST_COUNT), "phrases")
-    phrase = text_at(F.col("text"), F.col("start"), F.col("bytes"))
-    longer = staged(found.join(docs.drop("lang"), ["file", "place"]).select(
-        "lang", phrase.alias("phrase"), "times"), "phrases")
-    # A word is looked up by its hashes, which follow from its letters.
-    single = longer.select("lang", F.explode(F.split("phrase", " ")).alias("text")).distinct()
-    single = with_prints(single, bits).join(words, key).select("lang", "text", "times")
-    return (longer.union(single).withColumn("size", F.size(F.split("phrase", " "))),
-            words.groupBy("lang").agg(F.sum("times").alias("n")))
-
-
-def with_prints(words: DataFrame, bits: int) -> DataFrame:
-    """``words`` (lang and text, one word each) with their fingerprint and second hash."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashed = Hashed(bits)
-        for batch in batches:
-            for row, found, second, *_ in hashed.places(batch, range(1, 2)):
-                rows = batch.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array(found.view(np.int64)), pa.array(second.view(np.int64))],
-                    names=["lang", "text", "print", "second"])
-
-    return words.mapInArrow(run, "lang string, text string, print bigint, second bigint")
+    phrases = spelled_phrases(docs, send(frequent), bits, groups)
+    return phrases.withColumn("size", F.size(F.split("phrase", " "))), totals
 
 
 def parts_of(words: Column, least: int) -> Column:

@@ -83,6 +83,18 @@ def test_collocations_equal_plain_counts(spark, phrase_rows, monkeypatch, bits):
     assert {tuple(r) for r in collocations.collocations(docs, 25, bits).collect()} == expected
 
 
+def test_words_with_equal_hashes_are_counted_apart(spark):
+    """The two long words are made up for the test: their polynomial hashes modulo
+    2**64 are the same, whatever the base."""
+    word, other = "a", "b"
+    for _ in range(11):
+        word, other = word + other, other + word
+    rows = [("en", f"big {word}")] * 40 + [("en", f"big {other} end")] * 31
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    found = {tuple(r) for r in collocations.collocations(docs).collect()}
+    assert found == plain_collocations(rows, 2000)
+
+
 def test_collocations_of_no_documents(no_docs):
     assert collocations.collocations(no_docs.withColumn("lang", F.lit("en"))).count() == 0
 
