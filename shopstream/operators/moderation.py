successful_searches_per_shopper: send only names of products to the rules

Symptom: over 50 MB of tables the query wrote 521 MB of shuffle and read 531 MB.
Evidence: whole products, with descriptions and images, were shuffled by name for each level of the rules' search tree (130 and 114 MB).
Fix: only seq and name go to the rules; the products then drop those that were blocked by seq, by which they are already dealt out.
Effect: at 1 GB of input CPU 824 -> 664 s, shuffle 6.38 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.57 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 420 -> 420 MB; at 6 GB of input CPU 3197 -> 2339 s, shuffle 43.28 -> 27.01 GB, spill 0.39 -> 0.00 GB, read 3.21 -> 3.43 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 1745 -> 470 MB; with hot keys, at 1 GB of input CPU 758 -> 697 s, shuffle 6.37 -> 4.50 GB, spill 0.04 -> 0.00 GB, read 0.53 -> 0.56 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 1007 -> 420 MB.

@@ -107,10 +107,18 @@ def with_flag_in_force(products: DataFrame, changes: DataFrame, order: str = "se
     return found.withColumn("_blocked", F.coalesce("_found", F.lit(False))).drop("_found")
 
 
-def block_products_asof(products: DataFrame, changes: DataFrame, order: str = "seq"
-                        ) -> DataFrame:
+def block_products_asof(products: DataFrame, changes: DataFrame, order: str = "seq",
+                        key: str | None = None) -> DataFrame:
     """Products not blocked by the rule in force for their exact name at their
-    arrival ``order`` (at an equal order the rule counts first)."""
+    arrival ``order`` (at an equal order the rule counts first).
+
+    Where a column ``key`` tells the products apart, name it: then only key, name
+    and order travel to the rules, not whole products. These are read twice for
+    that, so leave it out where they are costly to compute.
+    """
+    if key is not None:
+        judged = products.select(*dict.fromkeys([key, "name", order]))
+        return products.join(blocked_products_asof(judged, changes, order).select(key), key, "left_anti")
     return with_flag_in_force(products, changes, order).filter(~F.col("_blocked")).drop("_blocked")
 
 

@@ -28,7 +28,7 @@ def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def allowed_records(spark: SparkSession, tables_dir: str, *carried: str) -> DataFrame:
     return M.block_products_asof(feed_records(spark, tables_dir, *carried),
-                                 changes(spark, tables_dir))
+                                 changes(spark, tables_dir), key="seq")
 
 
 def accepted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

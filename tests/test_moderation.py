@@ -2,6 +2,7 @@
 
 import random
 from bisect import bisect_right
+from collections import Counter
 
 import pytest
 
@@ -42,6 +43,21 @@ def test_without_rules_nothing_is_blocked(spark):
     assert moderation.blocked_products_asof(products, none).count() == 0
 
 
+def test_products_with_a_key_are_judged_alike(spark):
+    """Also those without a key, a name or an arrival, and rows that come twice."""
+    products = spark.createDataFrame(
+        [(1, "a", 5, "x"), (2, "a", 7, None), (3, "a", 9, "x"), (4, "b", 7, "x"), (5, None, 7, "x"),
+         (6, "a", None, "x"), (None, "a", 5, "x"), (2, "a", 7, None), (4, "b", 7, "x")],
+        "id int, name string, seq bigint, description string")
+    changes = spark.createDataFrame([("a", 6, True), ("a", 8, False)],
+                                    "product_name string, seq bigint, blocked boolean")
+    kept = moderation.block_products_asof(products, changes, key="id")
+    assert kept.columns == products.columns
+    found = Counter(tuple(row) for row in kept.collect())
+    assert found == Counter(tuple(row) for row in moderation.block_products_asof(products, changes).collect())
+    assert found.total() == 7
+
+
 def test_nodes_of_the_search_tree_are_bounded(spark):
     changes = spark.range(5_000).selectExpr("'hot' as product_name", "id as seq", "id % 2 = 0 as blocked")
     levels = moderation.search_tree(changes, "seq", 10)

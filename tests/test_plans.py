@@ -15,6 +15,7 @@ from shopstream.operators.history import search_history
 from shopstream.operators.scans import least_from_here, prev_and_next
 from shopstream.operators.search import matching_names
 from shopstream.plans import catalog_jobs, metric_jobs, search_jobs
+from shopstream.plans.inputs import accepted_rows
 from tests.compare import canonical
 
 
@@ -73,6 +74,18 @@ def test_scans_look_ahead_in_linear_time(spark):
         assert "unboundedfollowing" not in plan_of(scanned).lower()
 
 
+def test_only_names_of_products_travel_to_the_rules(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many rules
+        plan = plan_of(accepted_rows(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((\w+)", plan)
+    assert {"name", "seq"} <= {key for _, key in moved}
+    assert not [columns for columns, key in moved if key == "name" and "description" in columns]
+
+
 def test_searches_of_every_level_are_not_broadcast(spark):
     searches = spark.createDataFrame([(2, "ann", "ket")], "seq bigint, username string, term string")
     versions = spark.createDataFrame([("Kettle", "p1", "s1", 1, None)], "name string, product_id "
