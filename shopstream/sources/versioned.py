catalog_compaction: work out the accepted products once when staging batches

Symptom: over 60 MB of tables the query wrote 432 MB of shuffle and read 433 MB.
Evidence: after the batches were written, the feed was read, moderated and checked a second time, only to list the numbers of the batches.
Fix: the write notes the numbers of the batches as it writes them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 858 -> 706 s, shuffle 6.11 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.80 GB, longest task 7 -> 13 s, peak JVM execution memory of a task 353 -> 346 MB; at 6 GB of input CPU 3264 -> 2371 s, shuffle 44.07 -> 21.15 GB, spill 0.71 -> 0.00 GB, read 12.12 -> 11.01 GB, longest task 33 -> 13 s, peak JVM execution memory of a task 906 -> 403 MB; with hot keys, at 1 GB of input CPU 764 -> 649 s, shuffle 6.48 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 1.89 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 1023 -> 344 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -39,14 +39,15 @@ def commit(spark: SparkSession, root: str, version: int) -> None:
 def publish_partitions(spark: SparkSession, df: DataFrame, root: str, version) -> None:
     """Write several versions in one job (``version`` gives each row's
     version number), replacing only those versions, then commit them all."""
-    staged = df.withColumn("version", version.cast("long"))
+    # The write itself tells which versions it wrote, so the rows are worked out once.
+    written = Observation()
+    staged = df.withColumn("version", version.cast("long")).observe(
+        written, F.collect_set("version").alias("versions"))
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("version").parquet(root))
-    written = staged.select("version").distinct()
     now = dt.datetime.now(dt.timezone.utc)
-    (written.select("version", F.concat(F.lit(root + "/version="), F.col("version").cast("string"))
-                    .alias("path"), F.lit(now).alias("committed_at"))
-     .coalesce(1).write.mode("append").parquet(f"{root}/_commits"))
+    rows = [(v, version_path(root, v), now) for v in sorted(written.get["versions"])]
+    spark.createDataFrame(rows, COMMITS).coalesce(1).write.mode("append").parquet(f"{root}/_commits")
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet"
