op11_phrase_collocations: group phrases as plain strings

Symptom: from 0.1 to 0.51 GB of documents CPU time grew with the power 1.15 of the input and shuffle with 1.27.
Evidence: the stage that spells phrases out took 185 s of task time, most of it in grouping them: Arrow has no fast way to group large strings. Their longer offsets also filled a task's buffer sooner, so it sent the same phrases again.
Fix: phrases are plain strings before they are grouped.
Effect: at 0.6 GB of input CPU 856 -> 544 s, shuffle 1.01 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.64 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 408 -> 408 MB; at 6 GB of input CPU 7603 -> 4902 s, shuffle 20.18 -> 19.91 GB, spill 0.00 -> 0.00 GB, read 36.43 -> 36.43 GB, longest task 106 -> 49 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 343 -> 299 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -42,7 +42,7 @@ BITMAP_BITS = 1 << 27
 BITMAP_PART = 1 << 15  # bits in each value of Spark's bitmap functions
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 A_WORD = r"[^\x20\t.,;:!?\n\x0B\f\r]+"
-BLANK, LINE_END = pa.scalar(" ", pa.large_string()), pa.scalar("\n", pa.large_string())
+BLANK, LINE_END = pa.scalar(" ", pa.large_string()), pa.scalar("\n", pa.string())
 WORD, SPACE, END = range(3)
 KINDS = np.zeros(256, np.uint8)
 KINDS[list(b" \t")] = SPACE
@@ -192,10 +192,12 @@ class Hashed:
                 near = has_bit(self.frequent, found)
                 first, found = first[near], found[near]
                 parts = [spelled.take(pa.array(first + i)) for i in range(size)]
+                # Arrow groups strings several times faster than large strings.
+                phrase = pc.binary_join_element_wise(*parts, BLANK).cast(pa.string())
                 yield pa.table({
                     "lang": batch["lang"].take(pa.array(rows[first])),
                     "part": np.searchsorted(limits, found, "right").astype(np.int32),
-                    "phrase": pc.binary_join_element_wise(*parts, BLANK),
+                    "phrase": phrase,
                     "times": np.ones(len(first), np.int64)})
 
 

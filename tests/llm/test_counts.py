@@ -5,6 +5,8 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -95,6 +97,15 @@ def test_words_with_equal_hashes_are_counted_apart(spark):
     assert found == plain_collocations(rows, 2000)
 
 
+def test_phrases_are_grouped_as_plain_strings():
+    """Arrow has a fast way to group these, but not large strings."""
+    every = np.full(collocations.BITMAP_BITS // 8, 255, np.uint8)
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "und", "en"], "text": ["A b, a b", "", " é"]})
+    found = pa.concat_tables(collocations.Hashed(32, every).phrases(batch, collocations.limits_of(1, 32)))
+    assert {found[key].type for key in ("lang", "phrase")} == {pa.string()}
+    assert Counter(found["phrase"].to_pylist()) == {"a": 2, "b": 2, "a b": 2, "é": 1}
+
+
 def test_collocations_of_no_documents(no_docs):
     assert collocations.collocations(no_docs.withColumn("lang", F.lit("en"))).count() == 0
 
