@@ -2,13 +2,16 @@
 and old versions. The rows are made up for these tests."""
 
 import random
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from shopstream.plans import catalog_jobs
+from shopstream.session import staged
 from shopstream.sources import bucketed, versioned
+from tests.test_plans import plan_of
 
 SCHEMA = "id bigint, part string, value string, seq bigint"
 KEY = ["id", "part"]
@@ -79,6 +82,30 @@ def test_a_refreshed_catalog_is_kept_and_merged_into(spark, sf001, root):
     assert set(again.inputFiles()) == files and sorted(again.collect(), key=str) == rows
 
 
+def test_changes_are_shuffled_once_to_find_the_newer_ones(spark, root, monkeypatch):
+    bucketed.create(frame(spark, [(1, "a", "old", 5), (2, "a", "old", 5), (None, "a", "old", 5)]), root, KEY)
+    plans = []
+
+    def noted(rows, job):
+        plans.append(plan_of(rows))
+        return staged(rows, job)
+
+    monkeypatch.setattr(bucketed, "staged", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many rows
+        bucketed.merge(frame(spark, [(1, "a", "new", 6), (1, "a", "new", 6), (2, "a", "stale", 5),
+                                     (3, None, "new", 1), (None, "b", None, 1)]), root, KEY)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", "".join(plans))
+    assert len(moved) == 2  # the changes, and the keys and seqs of stored rows
+    table = bucketed.read(spark, root, frame(spark, []).schema)
+    assert {tuple(r) for r in table.select("id", "part", "value", "seq").collect()} == {
+        (1, "a", "new", 6), (2, "a", "old", 5), (None, "a", "old", 5), (3, None, "new", 1),
+        (None, "b", None, 1)}
+
+
 def test_batches_are_worked_out_once_and_committed_as_written(spark, root):
     """Batches written before stay as they are, committed or not."""
     seen = spark.sparkContext.accumulator(0)
